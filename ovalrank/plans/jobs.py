@@ -293,3 +293,28 @@ def short_turnarounds(spark: SparkSession, base: str) -> DataFrame:
         & F.col("team_score").isNotNull() & F.col("opponent_score").isNotNull()
         & ~((F.col("team_score") == 0) & (F.col("opponent_score") == 0)))
     return rest.short_turnarounds(m)
+
+
+# ---------------------------------------------------------------- scraped pages
+
+def extract_scraped_matches(spark: SparkSession, base: str) -> DataFrame:
+    from ovalrank.sources.result_pages import extract_scraped_matches as extract
+
+    return extract(Tables(spark, base).result_pages)
+
+
+def parse_scraped_kickoffs(spark: SparkSession, base: str) -> DataFrame:
+    from ovalrank.sources.result_pages import scraped_kickoffs
+
+    return scraped_kickoffs(Tables(spark, base).result_pages).select(
+        "page_id", "pos", "time_label", "kickoff")
+
+
+def merge_results_and_fixtures(spark: SparkSession, base: str) -> DataFrame:
+    from ovalrank.sources.result_pages import merge_results_and_fixtures as merge
+    from ovalrank.sources.result_pages import scraped_kickoffs
+
+    rows = scraped_kickoffs(Tables(spark, base).result_pages)
+    both = rows.where(F.col("page_kind") == "results").unionByName(
+        rows.where(F.col("page_kind") != "results"))
+    return merge(both)

@@ -79,14 +79,14 @@ def latest_snapshots(feed: DataFrame) -> DataFrame:
     )
 
 
-def load_league_games(feed: DataFrame, team_aliases: DataFrame) -> DataFrame:
-    """One typed current game per match of the feed.
+def games_from_snapshots(snap: DataFrame, team_aliases: DataFrame,
+                         keep_line_no: bool = False) -> DataFrame:
+    """Type snapshot rows (one per match) into games.
 
     Kick-off is read day-first, else ISO, as a zone-less timestamp; the result text
     "H - A" gives the two scores, anything else two nulls. ``game_id`` is
     competition/season/match_number.
     """
-    snap = latest_snapshots(feed)
     home, away = parse_score_pair(F.col("result"))
     games = snap.select(
         F.concat_ws("/", "competition", F.col("season").cast("string"), "match_number")
@@ -102,8 +102,15 @@ def load_league_games(feed: DataFrame, team_aliases: DataFrame) -> DataFrame:
         home.alias("home_score"),
         away.alias("away_score"),
         F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+        "line_no",
     )
-    return canonicalize(games, team_aliases, "home_team", "away_team").select(*GAME_COLUMNS)
+    cols = GAME_COLUMNS + (["line_no"] if keep_line_no else [])
+    return canonicalize(games, team_aliases, "home_team", "away_team").select(*cols)
+
+
+def load_league_games(feed: DataFrame, team_aliases: DataFrame) -> DataFrame:
+    """One typed current game per match of the feed (the newest snapshot wins)."""
+    return games_from_snapshots(latest_snapshots(feed), team_aliases)
 
 
 def unparseable_results(feed: DataFrame) -> DataFrame:
