@@ -63,13 +63,14 @@ class FitResult:
                 rows.append((comp, label, "fixed", label, float(c.beta[j])))
             off = dz.offense[int(dz.offense_baseline):]
             dfn = dz.defense[int(dz.defense_baseline):]
-            so, sd_, sg = (abs(float(x)) for x in c.sd)
+            # The objective is even in each sd; modes use the signed value, sd rows |sd|.
+            so, sd_, sg = (float(x) for x in c.sd)
             for t, u in zip(off, c.uo):
                 rows.append((comp, "offense", "random", t, so * float(u)))
             for t, u in zip(dfn, c.ud):
                 rows.append((comp, "defense", "random", t, sd_ * float(u)))
             for term, val in zip(("offense", "defense", "game_id"), (so, sd_, sg)):
-                rows.append((comp, term, "sd", term, val))
+                rows.append((comp, term, "sd", term, abs(val)))
         table = self.spark.createDataFrame(rows, COEF_SCHEMA)
         if with_games and self.runner.use_game and self.params:
             modes = self.runner.game_modes(self.params).select(
