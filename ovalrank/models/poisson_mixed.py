@@ -223,11 +223,21 @@ def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataF
     def psi_of(c: str, cand: Candidate) -> np.ndarray:
         return np.concatenate([cand.beta, cand.sd]) if laplace_stage else cand.sd.copy()
 
+    # First-order prediction of the team modes at a new parameter point, from the
+    # modes of the last accepted stencil: u(psi) ~ u0 + J (psi - psi0). It starts
+    # each candidate's Newton iteration much closer, saving passes.
+    sensitivity: dict[str, tuple] = {}
+
     def cand_of(c: str, psi: np.ndarray, base: Candidate) -> Candidate:
         dz = designs[c]
+        uo, ud = base.uo.copy(), base.ud.copy()
+        if c in sensitivity:
+            psi0, u0, jac = sensitivity[c]
+            u = u0 + jac @ (psi - psi0)
+            uo, ud = u[:dz.n_o].copy(), u[dz.n_o:].copy()
         if laplace_stage:
-            return Candidate(psi[:dz.p].copy(), psi[dz.p:].copy(), base.uo.copy(), base.ud.copy())
-        return Candidate(base.beta.copy(), psi.copy(), base.uo.copy(), base.ud.copy())
+            return Candidate(psi[:dz.p].copy(), psi[dz.p:].copy(), uo, ud)
+        return Candidate(base.beta.copy(), psi.copy(), uo, ud)
 
     best_dev = {c: np.inf for c in designs}
     best = {c: cur[c] for c in designs}
@@ -278,6 +288,10 @@ def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataF
             best[c] = cands[c][0]
             best_psi[c] = center[c].copy()
             loglik[c] = lls[c][0]
+            u_of = [np.concatenate([k.uo, k.ud]) for k in cands[c]]
+            jac = np.column_stack([(u_of[1 + 2 * i] - u_of[2 + 2 * i]) / (2 * step)
+                                   for i in range(P)])
+            sensitivity[c] = (center[c].copy(), u_of[0], jac)
             grad = np.array([(f[1 + 2 * i] - f[2 + 2 * i]) / (2 * step) for i in range(P)])
             hess = np.zeros((P, P))
             for i in range(P):
@@ -307,7 +321,7 @@ def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataF
 
 
 def _converge_modes(runner: PassRunner, designs: dict, cands: dict, fit_beta: dict,
-                    passes: dict, tol: float = 1e-9, max_passes: int = 12):
+                    passes: dict, tol: float = 1e-8, max_passes: int = 12):
     """Newton on the team modes of every candidate until all have converged.
 
     Returns per competition the Laplace deviance and log-likelihood of each candidate.
