@@ -243,9 +243,10 @@ def build_games(frame: DataFrame, designs: dict[str, Design], extra_fixed: list[
     fx_cols = []
     for term in fixed_terms:
         tt = fxt.where(F.col("term") == term).select(
-            "competition", F.col("level").alias(f"_{term}_lv"), F.col("idx").alias(f"_{term}_fx"))
-        g = g.join(tt, (g["competition"] == tt["competition"])
-                   & (g[term].cast("string") == tt[f"_{term}_lv"]), "left").drop(tt["competition"])
+            F.col("competition").alias("_fc"), F.col("level").alias(f"_{term}_lv"),
+            F.col("idx").alias(f"_{term}_fx"))
+        g = g.join(tt, (F.col("competition") == F.col("_fc"))
+                   & (F.col(term).cast("string") == F.col(f"_{term}_lv")), "left").drop("_fc")
         fx_cols.append(F.coalesce(F.col(f"_{term}_fx"), F.lit(-1)))
     g = g.select("competition", "game_id", "o", "d", F.array(*fx_cols).alias("fx"),
                  F.col("gs").alias("y"), F.col("weight").alias("v"))

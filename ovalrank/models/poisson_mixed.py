@@ -247,6 +247,7 @@ def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataF
     converged = {c: False for c in designs}
     last_step = {c: None for c in designs}
     loglik = {c: np.nan for c in designs}
+    last_hess: dict[str, np.ndarray] = {}
     active = set(designs)
     for _ in range(max_outer):
         if not active:
@@ -302,6 +303,7 @@ def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataF
                     hij = (f[k] - f[1 + 2 * i] - f[1 + 2 * j] + f0) / step ** 2
                     hess[i, j] = hess[j, i] = hij
                     k += 1
+            last_hess[c] = hess
             delta = -_pd_solve(hess, grad)
             delta = _cap(delta, 0.5)
             if np.max(np.abs(delta)) < outer_tol:
@@ -316,7 +318,8 @@ def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataF
         dz = designs[c]
         stats[c] = {"iterations": iters[c], "passes": passes[c], "converged": converged[c],
                     "laplace_deviance": best_dev[c], "loglik": loglik[c],
-                    "n_rows": n_rows.get(c, 0), "n_params": dz.p + 3}
+                    "n_rows": n_rows.get(c, 0), "n_params": dz.p + 3,
+                    "hessian": last_hess.get(c) if laplace_stage else None}
     return FitResult(spark, designs, best, stats, runner, ["field"] + extra_fixed)
 
 
@@ -393,3 +396,73 @@ def _pd_solve(H: np.ndarray, g: np.ndarray) -> np.ndarray:
     floor = max(1e-8, 1e-6 * float(np.max(np.abs(w))) if len(w) else 1e-8)
     w = np.where(w < floor, np.maximum(np.abs(w), floor), w)
     return V @ ((V.T @ g) / w)
+
+
+FIXED_SCHEMA = "competition string, factor string, level string, estimate double"
+
+
+def fit_poisson_fixed(spark: SparkSession, frame: DataFrame, competitions: DataFrame,
+                      max_iter: int = 60, tol: float = 1e-10,
+                      bound: float = 30.0) -> tuple[DataFrame, dict]:
+    """Weighted Poisson regression with teams as unshrunk fixed effects, no game term.
+
+    log mean = intercept + field + offense[team] + defense[opponent]; the baseline
+    levels are the competition's baseline field and the alphabetically first team on
+    each side. Newton's method runs on all competitions at once, one Spark pass per
+    step. A competition whose information matrix is singular (rank-deficient design)
+    or whose estimates run off to infinity (no finite maximum, e.g. a team that never
+    scores) gives no rows; the returned dict says which and why.
+    """
+    designs = build_designs(frame, competitions, [], team_baseline=True)
+    max_y = int(frame.agg(F.max("gs")).first()[0] or 0)
+    mean_y = {r["competition"]: r["m"] for r in frame.groupBy("competition").agg(
+        (F.sum(F.col("gs") * F.col("weight")) / F.sum("weight")).alias("m")).collect()}
+    games = build_games(frame, designs, [], spark)
+    runner = PassRunner(spark, games, designs, 1, False, max_y)
+    cur = {}
+    for c, dz in designs.items():
+        cand = _start(dz, mean_y[c] or 1.0, 1.0)
+        cand.sd = np.array([1.0, 1.0, 0.0])
+        cur[c] = cand
+    status = {c: "running" for c in designs}
+    active = set(designs)
+    for _ in range(max_iter):
+        if not active:
+            break
+        res = runner.run({c: [cur[c]] for c in active})
+        for c in list(active):
+            dz = designs[c]
+            H, g, _ = res[(c, 0)]
+            w = np.linalg.eigvalsh(0.5 * (H + H.T))
+            if w[0] <= 1e-9 * max(w[-1], 1e-300):
+                status[c] = "rank_deficient"
+                active.discard(c)
+                continue
+            delta = _cap(np.linalg.solve(H, g), 2.0)
+            cc = cur[c]
+            cc.beta = cc.beta - delta[:dz.p]
+            cc.uo = cc.uo - delta[dz.p:dz.p + dz.n_o]
+            cc.ud = cc.ud - delta[dz.p + dz.n_o:]
+            params = np.concatenate([cc.beta, cc.uo, cc.ud])
+            if np.max(np.abs(params)) > bound:
+                status[c] = "no_finite_maximum"
+                active.discard(c)
+            elif np.max(np.abs(delta)) < tol:
+                status[c] = "converged"
+                active.discard(c)
+    for c in active:
+        status[c] = "no_finite_maximum"
+    rows = []
+    for c, st in status.items():
+        if st != "converged":
+            continue
+        dz, cc = designs[c], cur[c]
+        for j, name in enumerate(dz.fixed_names):
+            label = fixed_label(name)
+            rows.append((c, label, label, float(cc.beta[j])))
+        for t, val in zip(dz.offense[1:], cc.uo):
+            rows.append((c, "offense", t, float(val)))
+        for t, val in zip(dz.defense[1:], cc.ud):
+            rows.append((c, "defense", t, float(val)))
+    games.unpersist()
+    return spark.createDataFrame(rows, FIXED_SCHEMA), status

@@ -318,3 +318,76 @@ def merge_results_and_fixtures(spark: SparkSession, base: str) -> DataFrame:
     both = rows.where(F.col("page_kind") == "results").unionByName(
         rows.where(F.col("page_kind") != "results"))
     return merge(both)
+
+
+def fit_poisson_fixed(spark: SparkSession, base: str) -> DataFrame:
+    """Teams as fixed effects in a weighted Poisson regression per competition."""
+    from ovalrank.models.poisson_mixed import fit_poisson_fixed as fit_fixed
+
+    t = Tables(spark, base)
+    table, _ = fit_fixed(spark, inputs.frame(spark, base), t.competitions)
+    return table
+
+
+# ---------------------------------------------------------------- model summary and rest study
+
+def model_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Counts, likelihood, information criteria, residuals, sds and fixed-effect tests."""
+    from ovalrank.models.summary import model_summary as summarize
+
+    m = poisson_model(spark, base)
+    return summarize(spark, m["fit"], m["frame"], m["coefs"])
+
+
+def rest_frame(spark: SparkSession, base: str) -> DataFrame:
+    """Men's results with rest buckets, both sides tiered, unweighted, as a model frame."""
+    rows = rest.bucket_rest(rest.rest_days(_men_results(spark, base, REST_YEARS)))
+    rows = rest.restrict_to_tiers(rows, Tables(spark, base).tiers)
+    return rows.select(
+        "competition", F.col("match_id").alias("game_id"), "year", "field",
+        F.col("team_id").cast("string").alias("team"),
+        F.col("opponent_id").cast("string").alias("opponent"),
+        F.col("team_score").cast("double").alias("gs"), F.lit(1.0).alias("weight"),
+        "team_bucket", "opponent_bucket").dropDuplicates(
+        ["competition", "game_id", "field", "team", "opponent", "gs"])
+
+
+def rest_models(spark: SparkSession, base: str) -> dict:
+    """The plain and the rest-effect Poisson mixed fits on the same men's frame."""
+    key = _key(spark, base, "rest")
+    if key in _MODELS:
+        return _MODELS[key]
+    comps = Tables(spark, base).competitions
+    frame = stage(spark, rest_frame(spark, base), "rest_frame")
+    plain = fit_mixed(spark, frame, comps, laplace_stage=False)
+    rested = fit_mixed(spark, frame, comps, extra_fixed=["team_bucket", "opponent_bucket"],
+                       laplace_stage=False)
+    model = {"frame": frame, "plain": plain, "rest": rested,
+             "coefs": stage(spark, rested.coefficients(), "rest_coefficients")}
+    _MODELS[key] = model
+    return model
+
+
+def fit_rest_effects(spark: SparkSession, base: str) -> DataFrame:
+    return rest_models(spark, base)["coefs"]
+
+
+def compare_models(spark: SparkSession, base: str) -> DataFrame:
+    from ovalrank.models.summary import compare_models as compare
+
+    m = rest_models(spark, base)
+    return compare(spark, {"plain": m["plain"], "rest": m["rest"]})
+
+
+def rate_rest_model(spark: SparkSession, base: str) -> DataFrame:
+    """The rest study end to end: the comparison plus each rest bucket's effect."""
+    m = rest_models(spark, base)
+    cmp = compare_models(spark, base)
+    effects = m["coefs"].where((F.col("type") == "fixed") & F.col("factor").rlike("bucket"))
+    return cmp.select("competition", F.lit("comparison").alias("part"), "model",
+                      F.lit(None).cast("string").alias("factor"),
+                      F.col("loglik").alias("value"), "chisq", "df", "p_value").unionByName(
+        effects.select("competition", F.lit("rest_effect").alias("part"),
+                       F.lit("rest").alias("model"), "factor", F.col("estimate").alias("value"),
+                       F.lit(None).cast("double").alias("chisq"), F.lit(None).cast("int").alias("df"),
+                       F.lit(None).cast("double").alias("p_value")))

@@ -121,3 +121,54 @@ def test_coefficient_table_shape(fitted):
     assert {("offense", "random"), ("defense", "random"), ("game_id", "random")} <= kinds
     assert {("offense", "sd"), ("defense", "sd"), ("game_id", "sd")} <= kinds
     assert co.where("factor = 'game_id' and type = 'random'").count() == 70
+
+
+def _dense_glm(rows):
+    """Weighted Poisson maximum likelihood by dense Newton, baselines dropped."""
+    offs = sorted({r[3] for r in rows})
+    defs = sorted({r[4] for r in rows})
+    cols = ["(Intercept)", "fieldoffense_home"] + [("o", t) for t in offs[1:]] + [("d", t) for t in defs[1:]]
+    X = np.zeros((len(rows), len(cols)))
+    for i, r in enumerate(rows):
+        X[i, 0] = 1
+        X[i, 1] = 1.0 if r[2] == "offense_home" else 0.0
+        if r[3] != offs[0]:
+            X[i, cols.index(("o", r[3]))] = 1
+        if r[4] != defs[0]:
+            X[i, cols.index(("d", r[4]))] = 1
+    y = np.array([r[5] for r in rows])
+    v = np.array([r[6] for r in rows])
+    b = np.zeros(len(cols))
+    b[0] = np.log(y.mean())
+    for _ in range(100):
+        mu = np.exp(X @ b)
+        step = np.linalg.solve(X.T @ (X * (v * mu)[:, None]), X.T @ (v * (y - mu)))
+        b += step
+        if np.max(np.abs(step)) < 1e-13:
+            break
+    return dict(zip(cols, b))
+
+
+def test_fixed_effects_fit_matches_dense_glm(spark):
+    from ovalrank.models.poisson_mixed import fit_poisson_fixed
+
+    rows = _synthetic(seed=3)
+    frame = spark.createDataFrame(
+        rows, "competition string, game_id string, field string, team string, opponent string,"
+              " gs double, weight double")
+    # A second competition where one team never scores: no finite maximum.
+    bad = [("z", "g1", "offense_home", "A", "B", 0.0, 1.0), ("z", "g1", "defense_home", "B", "A", 3.0, 1.0),
+           ("z", "g2", "offense_home", "A", "C", 0.0, 1.0), ("z", "g2", "defense_home", "C", "A", 2.0, 1.0),
+           ("z", "g3", "offense_home", "B", "C", 4.0, 1.0), ("z", "g3", "defense_home", "C", "B", 1.0, 1.0)]
+    frame = frame.unionByName(spark.createDataFrame(bad, frame.schema))
+    comps = spark.createDataFrame([("c", "defense_home"), ("z", "defense_home")],
+                                  "competition string, baseline_field string")
+    table, status = fit_poisson_fixed(spark, frame, comps)
+    assert status["c"] == "converged" and status["z"] != "converged"
+    got = {(r.factor, r.level): r.estimate for r in table.collect()}
+    assert not any(k for k in got if k[0] not in ("(Intercept)", "fieldoffense_home", "offense", "defense"))
+    ref = _dense_glm(rows)
+    for key, val in ref.items():
+        k = (key, key) if isinstance(key, str) else (("offense" if key[0] == "o" else "defense"), key[1])
+        assert abs(got[k] - val) <= 1e-6 * max(1.0, abs(val)), (k, got[k], val)
+    assert len(got) == len(ref)
