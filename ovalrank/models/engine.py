@@ -80,7 +80,51 @@ def log_factorial_table(max_y: int) -> np.ndarray:
     return np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, max_y + 1)))])
 
 
-def _solve_games(a, y, v, gidx, n_games, sg, max_iter=60):
+def np_lgamma(x: np.ndarray) -> np.ndarray:
+    """log Gamma for positive arrays (Stirling series after shifting by 8)."""
+    x = np.asarray(x, dtype=float)
+    z = x + 8.0
+    inv = 1.0 / z
+    inv2 = inv * inv
+    series = inv * (1 / 12 - inv2 * (1 / 360 - inv2 * (1 / 1260 - inv2 * (1 / 1680 - inv2 / 1188))))
+    prod = x.copy()
+    for i in range(1, 8):
+        prod = prod * (x + i)
+    return (z - 0.5) * np.log(z) - z + 0.5 * math.log(2 * math.pi) + series - np.log(prod)
+
+
+def row_terms(eta, y, family):
+    """Per-row negative log-likelihood and its first and second derivatives in eta.
+
+    ``family`` is None for Poisson (without the log y! constant, summed separately)
+    or (pz, alpha) arrays of shape (K, 1) for the zero-inflated negative binomial
+    with variance mu + alpha mu^2 and constant zero probability pz. The second
+    derivative is floored at a small positive value, keeping each Newton step a
+    descent step where the zero mixture is locally concave.
+    """
+    mu = np.exp(np.minimum(eta, 700.0))
+    if family is None:
+        return mu - y * eta, mu - y, mu
+    pz, alpha = family
+    r = 1.0 / alpha
+    log_r_mu = np.log(r + mu)
+    lnb = (np_lgamma(y + r) - np_lgamma(r) - np_lgamma(y + 1.0)
+           + r * (np.log(r) - log_r_mu) + y * (eta - log_r_mu))
+    d1 = r * (y - mu) / (r + mu)
+    d2 = (y + r) * r * mu / (r + mu) ** 2
+    zero = y == 0
+    lnb0 = r * (np.log(r) - log_r_mu)
+    mix0 = np.logaddexp(np.log(pz), np.log1p(-pz) + lnb0)
+    q = np.exp(np.log1p(-pz) + lnb0 - mix0)
+    f1 = -r * mu / (r + mu)
+    f2 = -r * r * mu / (r + mu) ** 2
+    ll = np.where(zero, mix0, np.log1p(-pz) + lnb)
+    g1 = np.where(zero, q * f1, d1)
+    g2 = np.where(zero, -(q * f2 + q * (1 - q) * f1 * f1), d2)
+    return -ll, -g1, np.maximum(g2, 1e-10 * mu + 1e-300)
+
+
+def _solve_games(a, y, v, gidx, n_games, sg, family=None, max_iter=60):
     """Exact conditional mode of each game effect given the other terms.
 
     ``a`` is (K, rows): the linear predictor without the game term for K candidate
@@ -94,9 +138,9 @@ def _solve_games(a, y, v, gidx, n_games, sg, max_iter=60):
     lim = np.where(sg != 0.0, 2.0 / np.maximum(np.abs(sg), 1e-300), np.inf)[:, None]
     for _ in range(max_iter):
         eta = a + sgc * u[:, gidx]
-        mu = np.exp(np.minimum(eta, 700.0))
-        grad = sgc * np.bincount(flat, (v * (mu - y)).ravel(), K * n_games).reshape(K, n_games) + u
-        hess = sgc * sgc * np.bincount(flat, (v * mu).ravel(), K * n_games).reshape(K, n_games) + 1.0
+        _, d1, d2 = row_terms(eta, y, family)
+        grad = sgc * np.bincount(flat, (v * d1).ravel(), K * n_games).reshape(K, n_games) + u
+        hess = sgc * sgc * np.bincount(flat, (v * d2).ravel(), K * n_games).reshape(K, n_games) + 1.0
         # Limit the change of the linear predictor per step; exp() overshoots.
         step = np.clip(grad / hess, -lim, lim)
         u -= step
@@ -145,11 +189,15 @@ def game_pass_rows(sub: pd.DataFrame, st: dict, q: int, want_modes: bool = False
     ud_ext = np.array([np.append(c["ud"], 0.0) for c in cands])
     a = beta_ext[:, 0:1] + beta_ext[:, fx].sum(axis=2) \
         + so[:, None] * uo_ext[:, o] + sdd[:, None] * ud_ext[:, d]
-    ug = _solve_games(a, y, v, gidx, n_games, sg)
+    family = None
+    if st.get("family") == "zinb":
+        extra = np.array([c["extra"] for c in cands], dtype=float)
+        family = (extra[:, 0:1], extra[:, 1:2])
+    ug = _solve_games(a, y, v, gidx, n_games, sg, family)
     eta = a + sg[:, None] * ug[:, gidx]
-    mu = np.exp(np.minimum(eta, 700.0))
-    w = v * mu
-    e = v * (mu - y)
+    nll, d1, d2 = row_terms(eta, y, family)
+    w = v * d2
+    e = v * d1
     # Design entries of each row: intercept, fixed terms, offense, defense.
     IDX = np.column_stack([np.zeros(R, dtype=np.int64), np.where(fx >= 0, fx, -1),
                            np.where(o >= 0, p + o, -1), np.where(d >= 0, p + n_o + d, -1)])
@@ -192,8 +240,9 @@ def game_pass_rows(sub: pd.DataFrame, st: dict, q: int, want_modes: bool = False
                 add(GI[:, c1], GI[:, c2], -GV[:, :, c1] * GV[:, :, c2] / dg,
                     2.0 if c2 > c1 else 1.0)
     h_keys, h_vals = _sum_by_key(np.concatenate(keys), np.concatenate(vals, axis=1))
-    halfdev = np.sum(v * (mu - y * eta), axis=1) + 0.5 * np.sum(ug * ug, axis=1)
-    scal = np.stack([halfdev, np.sum(np.log(dg), axis=1), np.full(K, np.sum(v * logfact)),
+    halfdev = np.sum(v * nll, axis=1) + 0.5 * np.sum(ug * ug, axis=1)
+    const = 0.0 if family is not None else float(np.sum(v * logfact))
+    scal = np.stack([halfdev, np.sum(np.log(dg), axis=1), np.full(K, const),
                      np.full(K, float(R))], axis=1)
     allv = np.concatenate([h_vals, g_vals, scal], axis=1)
     out = pd.DataFrame({
@@ -276,12 +325,13 @@ class PassRunner:
     """Runs passes over the persisted games for many competitions and candidates."""
 
     def __init__(self, spark: SparkSession, games: DataFrame, designs: dict[str, Design],
-                 q: int, use_game: bool, max_y: int):
+                 q: int, use_game: bool, max_y: int, family: str | None = None):
         self.spark = spark
         self.games = games
         self.designs = designs
         self.q = q
         self.use_game = use_game
+        self.family = family
         self.lfact = log_factorial_table(max(0, max_y))
         self.passes = 0
 
@@ -292,8 +342,9 @@ class PassRunner:
             st[comp] = {
                 "competition": comp, "p": dz.p, "n": dz.n,
                 "n_o": dz.n_o, "n_d": dz.n_d,
-                "use_game": self.use_game, "lfact": self.lfact,
-                "cands": [{"beta": c.beta, "sd": c.sd, "uo": c.uo, "ud": c.ud} for c in lst],
+                "use_game": self.use_game, "lfact": self.lfact, "family": self.family,
+                "cands": [{"beta": c.beta, "sd": c.sd, "uo": c.uo, "ud": c.ud,
+                           "extra": c.extra.get("family", (0.0, 1.0))} for c in lst],
             }
         return st
 

@@ -21,6 +21,7 @@ all competitions:
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,6 +72,10 @@ class FitResult:
                 rows.append((comp, "defense", "random", t, sd_ * float(u)))
             for term, val in zip(("offense", "defense", "game_id"), (so, sd_, sg)):
                 rows.append((comp, term, "sd", term, abs(val)))
+            if "family" in c.extra:
+                pz, alpha = c.extra["family"]
+                rows.append((comp, "pz", "structural", "pz", float(pz)))
+                rows.append((comp, "alpha", "structural", "alpha", float(alpha)))
         table = self.spark.createDataFrame(rows, COEF_SCHEMA)
         if with_games and self.runner.use_game and self.params:
             modes = self.runner.game_modes(self.params).select(
@@ -175,7 +180,9 @@ def _objective(dz: Design, c: Candidate, H: np.ndarray, sc: np.ndarray) -> tuple
 def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataFrame,
                       extra_fixed: list[str] | None = None, sd_start: float = 0.2,
                       max_outer: int = 30, step: float = 1e-3,
-                      laplace_stage: bool = True, outer_tol: float = 2e-5) -> FitResult:
+                      laplace_stage: bool = True, outer_tol: float = 2e-5,
+                      family: str | None = None,
+                      zero_start: tuple[float, float] = (0.02, 0.05)) -> FitResult:
     """Fit the model for every competition in ``frame`` at once.
 
     ``frame`` has competition, game_id, field, team, opponent, gs and weight, plus
@@ -191,8 +198,12 @@ def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataF
     mean_y = {r["competition"]: r["mean_y"] for r in stats_rows}
     max_y = int(max([r["max_y"] or 0 for r in stats_rows] + [0]))
     games = build_games(frame, designs, extra_fixed, spark)
-    runner = PassRunner(spark, games, designs, 1 + len(extra_fixed), True, max_y)
+    runner = PassRunner(spark, games, designs, 1 + len(extra_fixed), True, max_y, family)
     cur = {c: _start(designs[c], mean_y[c], sd_start) for c in designs}
+    n_extra = 2 if family == "zinb" else 0
+    if n_extra:
+        for cand in cur.values():
+            cand.extra["family"] = zero_start
     passes: dict[str, int] = {c: 0 for c in designs}
 
     # Stage 1: joint Newton in (beta, team effects) at the starting sds.
@@ -221,7 +232,11 @@ def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataF
 
     # Stage 2: Newton on the Laplace objective over psi = (beta, sds) or sds only.
     def psi_of(c: str, cand: Candidate) -> np.ndarray:
-        return np.concatenate([cand.beta, cand.sd]) if laplace_stage else cand.sd.copy()
+        core = np.concatenate([cand.beta, cand.sd]) if laplace_stage else cand.sd.copy()
+        if n_extra:
+            pz, alpha = cand.extra["family"]
+            core = np.concatenate([core, [math.log(pz / (1 - pz)), math.log(alpha)]])
+        return core
 
     # First-order prediction of the team modes at a new parameter point, from the
     # modes of the last accepted stencil: u(psi) ~ u0 + J (psi - psi0). It starts
@@ -235,9 +250,14 @@ def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataF
             psi0, u0, jac = sensitivity[c]
             u = u0 + jac @ (psi - psi0)
             uo, ud = u[:dz.n_o].copy(), u[dz.n_o:].copy()
+        extra = {}
+        if n_extra:
+            lz, la = psi[-2], psi[-1]
+            extra["family"] = (1.0 / (1.0 + math.exp(-lz)), math.exp(la))
+            psi = psi[:-2]
         if laplace_stage:
-            return Candidate(psi[:dz.p].copy(), psi[dz.p:].copy(), uo, ud)
-        return Candidate(base.beta.copy(), psi.copy(), uo, ud)
+            return Candidate(psi[:dz.p].copy(), psi[dz.p:].copy(), uo, ud, extra)
+        return Candidate(base.beta.copy(), psi.copy(), uo, ud, extra)
 
     best_dev = {c: np.inf for c in designs}
     best = {c: cur[c] for c in designs}
@@ -318,7 +338,7 @@ def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataF
         dz = designs[c]
         stats[c] = {"iterations": iters[c], "passes": passes[c], "converged": converged[c],
                     "laplace_deviance": best_dev[c], "loglik": loglik[c],
-                    "n_rows": n_rows.get(c, 0), "n_params": dz.p + 3,
+                    "n_rows": n_rows.get(c, 0), "n_params": dz.p + 3 + n_extra,
                     "hessian": last_hess.get(c) if laplace_stage else None}
     return FitResult(spark, designs, best, stats, runner, ["field"] + extra_fixed)
 

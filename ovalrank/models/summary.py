@@ -65,7 +65,7 @@ def model_summary(spark: SparkSession, fit, frame: DataFrame, coefs: DataFrame)
     for comp, st in fit.stats.items():
         c = fit.params[comp]
         dz = fit.designs[comp]
-        k = dz.p + 3
+        k = int(st["n_params"])
         ll = float(st["loglik"])
         n = float(st["n_rows"])
         rows += [(comp, "n_rows", None, n), (comp, "n_params", None, float(k)),
@@ -148,7 +148,7 @@ def compare_models(spark: SparkSession, fits: dict) -> DataFrame:
         for name in names:
             f = fits[name]
             st = f.stats[comp]
-            k = f.designs[comp].p + 3
+            k = int(st["n_params"])
             ll = float(st["loglik"])
             n = float(st["n_rows"])
             chisq = df = p = None

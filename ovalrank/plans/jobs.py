@@ -391,3 +391,54 @@ def rate_rest_model(spark: SparkSession, base: str) -> DataFrame:
                        F.lit("rest").alias("model"), "factor", F.col("estimate").alias("value"),
                        F.lit(None).cast("double").alias("chisq"), F.lit(None).cast("int").alias("df"),
                        F.lit(None).cast("double").alias("p_value")))
+
+
+# ---------------------------------------------------------------- zero-inflated model
+
+def zinb_model(spark: SparkSession, base: str) -> dict:
+    """Zero-inflated negative binomial mixed fit per competition, once per session.
+
+    Rows are weighted by w (one copy per recency unit), not w squared. Factors,
+    ratings and constants come from this model's own coefficients.
+    """
+    key = _key(spark, base, "zinb")
+    if key in _MODELS:
+        return _MODELS[key]
+    comps = Tables(spark, base).competitions
+    pm = poisson_model(spark, base)
+    frame = pm["frame"].withColumn("weight", F.col("w").cast("double"))
+    bad = pm["excluded"]
+    usable = frame.where(~F.col("competition").isin(bad)) if bad else frame
+    fit = fit_mixed(spark, usable, comps, family="zinb")
+    coefs = stage(spark, fit.coefficients(), "zinb_coefficients")
+    levels = res_ops.parameter_levels(frame)
+    factors = stage(spark, ratings.normalize_factors(levels, coefs, comps), "zinb_factors")
+    structural = coefs.where(F.col("type") == "structural").groupBy("competition").agg(
+        F.max(F.when(F.col("factor") == "pz", F.col("estimate"))).alias("pz"),
+        F.max(F.when(F.col("factor") == "alpha", F.col("estimate"))).alias("alpha"))
+    constants = ratings.model_constants(factors, coefs).join(structural, "competition", "left") \
+        .withColumn("nonzero", F.lit(1.0) - F.coalesce(F.col("pz"), F.lit(0.0)))
+    model = {"fit": fit, "coefs": coefs, "factors": factors,
+             "ratings": ratings.team_ratings(factors), "constants": constants}
+    _MODELS[key] = model
+    return model
+
+
+def fit_zinb_mixed(spark: SparkSession, base: str) -> DataFrame:
+    return zinb_model(spark, base)["coefs"]
+
+
+def predict_zero_inflated(spark: SparkSession, base: str) -> DataFrame:
+    """International forecasts from the zero-inflated ratings, times 1 - pz."""
+    m = zinb_model(spark, base)
+    fx = upcoming_international_fixtures(spark, base)
+    return fixtures.predict_international(fx, m["ratings"], m["constants"], scale_col="nonzero")
+
+
+def rate_zero_inflated(spark: SparkSession, base: str) -> DataFrame:
+    """Zero-inflated variant end to end: ranking with schedule, pz and alpha per competition."""
+    m = zinb_model(spark, base)
+    comps = Tables(spark, base).competitions
+    sched = ratings.schedule_strength(inputs.all_results(spark, base), m["ratings"], m["factors"], comps)
+    ranking = ratings.current_ranking(sched, ratings.latest_names(inputs.team_history(spark, base)))
+    return ranking.join(m["constants"].select("competition", "pz", "alpha"), "competition", "left")
