@@ -29,7 +29,7 @@ MODE_SCHEMA = "competition string, game_id string, mode double"
 # Games handed to one vectorized kernel call; bounds the memory of a call.
 CHUNK_GAMES = 4000
 # Target games per task of a pass.
-GAMES_PER_TASK = 50_000
+GAMES_PER_TASK = 2_500
 
 # Scalar slots of a pass: half deviance (without constants), sum of log game
 # precisions, sum of weighted log(y!), the weighted log-likelihood kernel.

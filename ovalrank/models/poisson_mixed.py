@@ -268,6 +268,8 @@ def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataF
     last_step = {c: None for c in designs}
     loglik = {c: np.nan for c in designs}
     last_hess: dict[str, np.ndarray] = {}
+    trust = {c: 1.0 for c in designs}
+    n_fixed_psi = {c: designs[c].p if laplace_stage else 0 for c in designs}
     active = set(designs)
     for _ in range(max_outer):
         if not active:
@@ -302,6 +304,7 @@ def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataF
                     converged[c] = np.isfinite(best_dev[c])
                     active.discard(c)
                     continue
+                trust[c] = trust[c] / 4.0
                 last_step[c] = last_step[c] / 2.0
                 center[c] = best_psi[c] + last_step[c]
                 continue
@@ -325,7 +328,14 @@ def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataF
                     k += 1
             last_hess[c] = hess
             delta = -_pd_solve(hess, grad)
-            delta = _cap(delta, 0.5)
+            # Trust region: the objective is far from quadratic in the sds away from
+            # the optimum, so long steps are cut before they are tried.
+            radius = trust[c] * np.where(np.arange(P) < n_fixed_psi[c], 0.3, 0.1)
+            scale = np.max(np.abs(delta) / radius)
+            if scale > 1.0:
+                delta = delta / scale
+            else:
+                trust[c] = min(1.0, trust[c] * 2.0)
             if np.max(np.abs(delta)) < outer_tol:
                 converged[c] = True
                 active.discard(c)
