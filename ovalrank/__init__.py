@@ -9,3 +9,22 @@ DataFrame keyed by a ``competition`` column, so all competitions run in one plan
 """
 
 __all__ = ["session"]
+
+
+def _ship_with_tasks() -> None:
+    """Pickle the package's own functions by value into Python tasks.
+
+    Pandas UDFs and ``mapInPandas`` steps call functions of this package; pickled by
+    value, they reach executors that do not have the package installed (a notebook
+    or a driver-only checkout), and an installed copy is never required to match.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
