@@ -125,9 +125,12 @@ def merge_results_and_fixtures(rows: DataFrame) -> DataFrame:
     """Union of result and fixture rows, numbered per competition by kick-off.
 
     Nulls (unparsed times) come first; ties go by page id then position. Repeated
-    games stay.
+    games stay. The numbering is spread over many tasks (``number_within``), so a
+    competition with a large share of the games is not sorted by one core.
     """
-    w = Window.partitionBy("competition").orderBy(F.asc_nulls_first("kickoff"), "page_id", "pos")
-    return rows.withColumn("seq", F.row_number().over(w).cast("int")).select(
+    from ovalrank.operators.numbering import number_within
+
+    order = [F.asc_nulls_first("kickoff"), F.col("page_id"), F.col("pos")]
+    return number_within(rows, "competition", order).select(
         "competition", "seq", "page_id", "pos", "kickoff", "home", "away", "home_score",
         "away_score")

@@ -142,3 +142,20 @@ def test_missing_fixed_level_is_baseline_and_missing_random_is_null(spark):
     comps = spark.createDataFrame([("c", "league")], "competition string, kind string")
     got = {(r.level, r.exp_factor) for r in ratings.normalize_factors(levels, coefs, comps).collect()}
     assert ("defense_home", 1.0) in got and ("T2", None) in got
+
+
+def test_numbering_matches_a_window_on_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from ovalrank.operators.numbering import number_within
+
+    # One group holds most rows, with ties in the order key and null order values.
+    rows = [("hot", i % 37 if i % 11 else None, i) for i in range(3000)]
+    rows += [("cold", i % 5, i) for i in range(40)] + [("lone", None, 0)]
+    df = spark.createDataFrame(rows, "g string, k int, tie int").repartition(7)
+    order = [F.asc_nulls_first("k"), F.col("tie")]
+    got = number_within(df, "g", order)
+    want = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert got.columns == ["g", "k", "tie", "seq"]
+    key = lambda r: (r[0], r[3])
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
