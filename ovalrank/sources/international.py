@@ -106,7 +106,9 @@ def flatten_match_pages(match_pages: DataFrame, keep_json: bool = False) -> Data
     partial-aggregating ``max_by`` keeps one per match without a sort.
     """
     cand = match_candidates(match_pages).where(F.col("match_id").isNotNull())
-    cols = MATCH_COLUMNS[1:] + ["match_json"]
+    # The element's JSON text is by far the widest field; it travels through the
+    # shuffle only when the caller keeps it.
+    cols = MATCH_COLUMNS[1:] + (["match_json"] if keep_json else [])
     best = (
         cand.groupBy("match_id")
         .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id", "pos")).alias("_m"))
