@@ -12,6 +12,10 @@ from importlib import resources
 SQL_FILES = {
     "load_league_games": ("ovalrank.sources", "current_league_games"),
     "validate_league_feed": ("ovalrank.sources", "feed_rule_breaks"),
+    "read_season_files": ("ovalrank.sources", "season_file_games"),
+    "canonicalize_team_names": ("ovalrank.sources", "canonical_team_names"),
+    "extract_lookups": ("ovalrank.sources", "country_lookups"),
+    "flatten_country_pages": ("ovalrank.sources", "country_rows"),
     "standardize_league_results": ("ovalrank.operators", "league_scoring_rows"),
     "upcoming_league_fixtures": ("ovalrank.operators", "upcoming_league_fixtures"),
     "outcome_probabilities": ("ovalrank.functions", "pregame_outcome_probabilities"),
