@@ -16,6 +16,10 @@ SQL_FILES = {
     "canonicalize_team_names": ("ovalrank.sources", "canonical_team_names"),
     "extract_lookups": ("ovalrank.sources", "country_lookups"),
     "flatten_country_pages": ("ovalrank.sources", "country_rows"),
+    "build_team_history": ("ovalrank.sources", "team_naming_periods"),
+    "flatten_match_pages": ("ovalrank.sources", "flat_matches"),
+    "standardize_international_results": ("ovalrank.operators", "international_scoring_rows"),
+    "rest_days": ("ovalrank.operators", "international_rest_days"),
     "standardize_league_results": ("ovalrank.operators", "league_scoring_rows"),
     "upcoming_league_fixtures": ("ovalrank.operators", "upcoming_league_fixtures"),
     "outcome_probabilities": ("ovalrank.functions", "pregame_outcome_probabilities"),
