@@ -20,6 +20,10 @@ SQL_FILES = {
     "flatten_match_pages": ("ovalrank.sources", "flat_matches"),
     "standardize_international_results": ("ovalrank.operators", "international_scoring_rows"),
     "rest_days": ("ovalrank.operators", "international_rest_days"),
+    "bucket_rest": ("ovalrank.operators", "rest_buckets"),
+    "restrict_to_tiers": ("ovalrank.operators", "tiered_men_rows"),
+    "require_min_games": ("ovalrank.operators", "rows_of_regular_teams"),
+    "resolve_teams_as_of": ("ovalrank.operators", "sides_as_of_date"),
     "standardize_league_results": ("ovalrank.operators", "league_scoring_rows"),
     "upcoming_league_fixtures": ("ovalrank.operators", "upcoming_league_fixtures"),
     "outcome_probabilities": ("ovalrank.functions", "pregame_outcome_probabilities"),
