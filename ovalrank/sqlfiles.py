@@ -24,6 +24,8 @@ SQL_FILES = {
     "restrict_to_tiers": ("ovalrank.operators", "tiered_men_rows"),
     "require_min_games": ("ovalrank.operators", "rows_of_regular_teams"),
     "resolve_teams_as_of": ("ovalrank.operators", "sides_as_of_date"),
+    "training_frame": ("ovalrank.operators", "weighted_training_rows"),
+    "parameter_levels": ("ovalrank.operators", "model_term_levels"),
     "standardize_league_results": ("ovalrank.operators", "league_scoring_rows"),
     "upcoming_league_fixtures": ("ovalrank.operators", "upcoming_league_fixtures"),
     "outcome_probabilities": ("ovalrank.functions", "pregame_outcome_probabilities"),
