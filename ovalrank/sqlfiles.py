@@ -26,6 +26,8 @@ SQL_FILES = {
     "resolve_teams_as_of": ("ovalrank.operators", "sides_as_of_date"),
     "training_frame": ("ovalrank.operators", "weighted_training_rows"),
     "parameter_levels": ("ovalrank.operators", "model_term_levels"),
+    "upcoming_international_fixtures": ("ovalrank.operators", "upcoming_cohort_matches"),
+    "missing_venue_audit": ("ovalrank.operators", "matches_without_venue_country"),
     "standardize_league_results": ("ovalrank.operators", "league_scoring_rows"),
     "upcoming_league_fixtures": ("ovalrank.operators", "upcoming_league_fixtures"),
     "outcome_probabilities": ("ovalrank.functions", "pregame_outcome_probabilities"),
