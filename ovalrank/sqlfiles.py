@@ -31,6 +31,7 @@ SQL_FILES = {
     "standardize_league_results": ("ovalrank.operators", "league_scoring_rows"),
     "upcoming_league_fixtures": ("ovalrank.operators", "upcoming_league_fixtures"),
     "outcome_probabilities": ("ovalrank.functions", "pregame_outcome_probabilities"),
+    "in_game_probabilities": ("ovalrank.functions", "in_game_outcome_probabilities"),
 }
 
 
