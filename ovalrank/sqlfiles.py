@@ -32,6 +32,9 @@ SQL_FILES = {
     "upcoming_league_fixtures": ("ovalrank.operators", "upcoming_league_fixtures"),
     "outcome_probabilities": ("ovalrank.functions", "pregame_outcome_probabilities"),
     "in_game_probabilities": ("ovalrank.functions", "in_game_outcome_probabilities"),
+    "stream_league_feed": ("ovalrank.streaming", "streamed_league_games"),
+    "upsert_league_games": ("ovalrank.plans", "upserted_league_games"),
+    "replace_stage_table": ("ovalrank.plans", "replaced_stage_rows"),
 }
 
 
