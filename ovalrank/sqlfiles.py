@@ -33,6 +33,7 @@ SQL_FILES = {
     "outcome_probabilities": ("ovalrank.functions", "pregame_outcome_probabilities"),
     "in_game_probabilities": ("ovalrank.functions", "in_game_outcome_probabilities"),
     "stream_league_feed": ("ovalrank.streaming", "streamed_league_games"),
+    "stream_live_probabilities": ("ovalrank.streaming", "live_match_probabilities"),
     "upsert_league_games": ("ovalrank.plans", "upserted_league_games"),
     "replace_stage_table": ("ovalrank.plans", "replaced_stage_rows"),
 }
