@@ -28,6 +28,7 @@ SQL_FILES = {
     "parameter_levels": ("ovalrank.operators", "model_term_levels"),
     "upcoming_international_fixtures": ("ovalrank.operators", "upcoming_cohort_matches"),
     "missing_venue_audit": ("ovalrank.operators", "matches_without_venue_country"),
+    "validate_results": ("ovalrank.operators", "result_table_problems"),
     "standardize_league_results": ("ovalrank.operators", "league_scoring_rows"),
     "upcoming_league_fixtures": ("ovalrank.operators", "upcoming_league_fixtures"),
     "outcome_probabilities": ("ovalrank.functions", "pregame_outcome_probabilities"),
