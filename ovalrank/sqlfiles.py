@@ -29,6 +29,7 @@ SQL_FILES = {
     "upcoming_international_fixtures": ("ovalrank.operators", "upcoming_cohort_matches"),
     "missing_venue_audit": ("ovalrank.operators", "matches_without_venue_country"),
     "validate_results": ("ovalrank.operators", "result_table_problems"),
+    "short_turnarounds": ("ovalrank.operators", "cup_short_turnarounds"),
     "standardize_league_results": ("ovalrank.operators", "league_scoring_rows"),
     "upcoming_league_fixtures": ("ovalrank.operators", "upcoming_league_fixtures"),
     "outcome_probabilities": ("ovalrank.functions", "pregame_outcome_probabilities"),
