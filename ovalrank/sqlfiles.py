@@ -18,6 +18,7 @@ SQL_FILES = {
     "flatten_country_pages": ("ovalrank.sources", "country_rows"),
     "build_team_history": ("ovalrank.sources", "team_naming_periods"),
     "flatten_match_pages": ("ovalrank.sources", "flat_matches"),
+    "extract_scraped_matches": ("ovalrank.sources", "scraped_page_games"),
     "standardize_international_results": ("ovalrank.operators", "international_scoring_rows"),
     "rest_days": ("ovalrank.operators", "international_rest_days"),
     "bucket_rest": ("ovalrank.operators", "rest_buckets"),
