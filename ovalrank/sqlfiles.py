@@ -19,6 +19,8 @@ SQL_FILES = {
     "build_team_history": ("ovalrank.sources", "team_naming_periods"),
     "flatten_match_pages": ("ovalrank.sources", "flat_matches"),
     "extract_scraped_matches": ("ovalrank.sources", "scraped_page_games"),
+    "parse_scraped_kickoffs": ("ovalrank.sources", "scraped_kickoff_times"),
+    "merge_results_and_fixtures": ("ovalrank.sources", "merged_scraped_games"),
     "standardize_international_results": ("ovalrank.operators", "international_scoring_rows"),
     "rest_days": ("ovalrank.operators", "international_rest_days"),
     "bucket_rest": ("ovalrank.operators", "rest_buckets"),
