@@ -37,6 +37,7 @@ SQL_FILES = {
     "upcoming_league_fixtures": ("ovalrank.operators", "upcoming_league_fixtures"),
     "outcome_probabilities": ("ovalrank.functions", "pregame_outcome_probabilities"),
     "in_game_probabilities": ("ovalrank.functions", "in_game_outcome_probabilities"),
+    "margin_distribution": ("ovalrank.functions", "nb_margin_probabilities"),
     "stream_league_feed": ("ovalrank.streaming", "streamed_league_games"),
     "stream_live_probabilities": ("ovalrank.streaming", "live_match_probabilities"),
     "upsert_league_games": ("ovalrank.plans", "upserted_league_games"),
