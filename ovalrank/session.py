@@ -11,7 +11,10 @@ def build_session(master: str | None = None, app_name: str = "ovalrank",
 
     Adaptive query execution re-plans joins from runtime sizes (broadcasting only
     sides measured under ``spark.sql.adaptive.autoBroadcastJoinThreshold``),
-    coalesces small shuffle partitions and splits skewed ones.
+    coalesces small shuffle partitions and splits skewed ones. Streaming state (the
+    newest row per match, kept without a watermark so that late rows still win) lives
+    in the RocksDB state store, which holds large state on local disk rather than in
+    the executor heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -22,6 +25,8 @@ def build_session(master: str | None = None, app_name: str = "ovalrank",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
