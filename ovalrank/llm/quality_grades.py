@@ -75,7 +75,7 @@ class GradeModel:
 
 
 def fit_grades(features: np.ndarray, first: np.ndarray, grades: np.ndarray, n_grades: int,
-               passes: int = 300, penalty: float = 1e-4, least_texts: int = 4) -> GradeModel:
+               passes: int = 600, penalty: float = 3e-4, least_texts: int = 4) -> GradeModel:
     """Maximum likelihood of the cumulative-link model, with a penalty that keeps few weights.
 
     Proximal AdaGrad: each pass uses all texts. Features of fewer than ``least_texts`` texts

@@ -44,7 +44,7 @@ def count_document_tokens(files: DataFrame, end_id: int, dtype: str = "<u2", blo
 
     blocks = stored(files.select("path", "content").mapInArrow(search, "path string, block long, n long, ends array<long>"), "blocks")
     before = Window.orderBy("path", "block").rowsBetween(Window.unboundedPreceding, -1)
-    summed = (blocks.select("path", "block", "n", F.size("ends").alias("n_ends"), F.element_at("ends", -1).alias("last"))
+    summed = (blocks.select("path", "block", "n", F.size("ends").alias("n_ends"), F.array_max("ends").alias("last"))
               .select("*", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"),
                       F.coalesce(F.sum("n_ends").over(before), F.lit(0)).alias("first")))  # a row per block
     summed = stored(summed.select("path", "block", "n", "n_ends", "base", "first", (F.col("base") + F.col("last") + 1).alias("after"))
