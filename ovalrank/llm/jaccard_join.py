@@ -1,8 +1,9 @@
 """Similarity join of texts on their word n-grams, with a prefix tree per group of candidates.
 
 Every text becomes a set of n-grams in one global order, rare ones first. Two sets that
-are similar enough share an n-gram among the first few of either one; these prefixes give
-the candidates. Candidates that hang together are compared in one task: their sets go into
+are similar enough share an n-gram among the first few of either one. So most texts drop
+out at once, as too few of their n-grams occur anywhere else; for the others these
+prefixes give the candidates. Candidates that hang together are compared in one task: their sets go into
 a prefix tree that is ordered from frequent to rare, so that similar sets share a path and
 the overlap with it is counted once. A subtree is left out as soon as the lengths that
 remain can't reach the similarity.
@@ -22,6 +23,9 @@ from ovalrank.llm.tables import read_table, small_side, stored
 #: N-grams compared in one task. Larger groups of candidates are split into blocks.
 GROUP_GRAMS = 1_000_000
 
+#: N-grams whose repeats are counted in one task.
+PART_GRAMS = 3_000_000
+
 #: Sets that walk through a prefix tree together.
 WALKS = 32
 
@@ -138,24 +142,101 @@ def _by_first(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np
     return distinct, np.split(values[order], at[1:])
 
 
-def _sets(width: int, levels: np.ndarray, percent: int, prefix_only: bool):
+def _text_sets(texts: pa.Array, width: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct n-grams of each text as ascending numbers, and a key per set."""
+    words = spans.Words(texts)
+    runs, first = spans.grams(words.hashes(spans.LOWER_CODES), words.first, width)
+    runs = (runs >> np.uint64(1)).astype(np.int64)
+    sets = [np.unique(runs[a:b]) for a, b in zip(first[:-1], first[1:])]
+    return sets, np.array([int(spans.mix(x.astype(np.uint64)).sum() >> np.uint64(1)) for x in sets], dtype=np.int64)
+
+
+def _set_keys(width: int):
     def run(batches):
         for batch in spans.slabs(batches, 1):
-            words = spans.Words(batch.column(1))
-            runs, first = spans.grams(words.hashes(spans.LOWER_CODES), words.first, width)
-            tokens = spans.ordered_tokens(runs, levels)
-            sets = [np.unique(tokens[a:b]) for a, b in zip(first[:-1], first[1:])]
-            sizes = np.array([len(x) for x in sets], dtype=np.int64)
-            key = np.array([int(spans.mix(x.astype(np.uint64)).sum() >> np.uint64(1)) for x in sets], dtype=np.int64)
-            if prefix_only:
-                sets = [x[:len(x) - (percent * len(x) + 99) // 100 + 1] if len(x) else x for x in sets]
-            lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32),
-                                             np.concatenate(sets))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(key), pa.array(sizes), lists],
-                                             ["id", "set_key", "n", "tokens"])
+            sets, keys = _text_sets(batch.column(1), width)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys), pa.array([len(x) for x in sets], pa.int64())], ["id", "set_key", "n"])
     return run
 
 
+def _sets(width: int):
+    def run(batches):
+        for batch in spans.slabs(batches, 1):
+            sets, keys = _text_sets(batch.column(1), width)
+            at = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys), pa.ListArray.from_arrays(at, np.concatenate(sets))], ["id", "set_key", "tokens"])
+    return run
+
+
+def _deal_out(width: int, parts: int):
+    """The n-grams of each slab of texts by part, packed: the rest of the n-gram's number, and whose it is.
+
+    An n-gram of several sets of the slab is counted for them at once and sent on as one,
+    so that even the most frequent n-gram is one entry per slab. A row with these counts has
+    no owners; it goes to any part.
+    """
+    def run(batches):
+        for slab in spans.slabs(batches, 1):
+            for start in range(0, len(slab), 60_000):
+                sets, keys = _text_sets(slab.column(1).slice(start, 60_000), width)
+                keys, kept = np.unique(keys, return_index=True)
+                sizes = np.array([len(sets[i]) for i in kept])
+                tokens, owner = np.concatenate([sets[i] for i in kept]), np.repeat(np.arange(len(kept)), sizes)
+                if not len(tokens):
+                    continue
+                order = np.argsort(tokens)
+                tokens, owner = tokens[order], owner[order]
+                first = np.flatnonzero(np.diff(tokens, prepend=-1))
+                several = np.diff(np.append(first, len(tokens))) > 1
+                counts = np.bincount(owner[np.repeat(several, np.diff(np.append(first, len(tokens))))], minlength=len(keys))
+                owner = np.where(several, len(keys), owner[first])
+                part, rest = tokens[first] % parts, (tokens[first] // parts).astype(np.uint32)
+                order = np.argsort(part, kind="stable")
+                cuts = np.searchsorted(part[order], np.arange(parts + 1))
+                rows = [(int(keys[0] % parts), keys, counts.astype("<u4").tobytes(), b"")]
+                for p in np.flatnonzero(np.diff(cuts)):
+                    at = order[cuts[p]:cuts[p + 1]]
+                    whose, owners = np.unique(owner[at], return_inverse=True)
+                    rows.append((int(p), np.append(keys, -1)[whose], rest[at].tobytes(), owners.astype("<u2").tobytes()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.list_(pa.int64())),
+                     pa.array([r[2] for r in rows], pa.binary()), pa.array([r[3] for r in rows], pa.binary())], ["part", "keys", "grams", "owners"])
+    return run
+
+
+def _count_repeated(table: pa.Table) -> pa.Table:
+    """How many n-grams of each set also occur in another set, among those of one part."""
+    keys, grams, counted = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint32)], []
+    for row_keys, row_grams, owners in zip(table["keys"].to_pylist(), table["grams"].to_pylist(), table["owners"].to_pylist()):
+        row_keys, row_grams = np.array(row_keys, dtype=np.int64), np.frombuffer(row_grams, dtype=np.uint32)
+        if owners:
+            keys.append(row_keys[np.frombuffer(owners, dtype="<u2")])
+            grams.append(row_grams)
+        else:
+            counted.append(pa.table({"set_key": row_keys, "repeated": row_grams.astype(np.int64)}))
+    keys, grams = np.concatenate(keys), np.concatenate(grams)
+    order = np.argsort(grams)
+    keys, grams = keys[order], grams[order]
+    if not len(keys):
+        return pa.concat_tables(counted)
+    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+    least = np.minimum.reduceat(keys, first)
+    repeated = (least < 0) | (least != np.maximum.reduceat(keys, first))
+    found, counts = np.unique(keys[np.repeat(repeated, np.diff(np.append(first, len(keys))))], return_counts=True)
+    return pa.concat_tables([*counted, pa.table({"set_key": found, "repeated": counts})])
+
+
+def _candidates(texts: DataFrame, firsts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Sets (set_key, id, n) with enough n-grams that occur in other sets, too. No other set can be similar to one."""
+    total = firsts.agg(F.sum("n")).first()[0] or 0
+    parts = int(total // PART_GRAMS + 16)
+    dealt = texts.mapInArrow(_deal_out(width, parts), "part int, keys array<long>, grams binary, owners binary")
+    counts = dealt.groupBy("part").applyInArrow(_count_repeated, "set_key long, repeated long")
+    counts = counts.groupBy("set_key").agg(F.sum("repeated").alias("repeated"))
+    return stored(firsts.join(counts, "set_key").where(100 * F.col("repeated") >= percent * F.col("n"))
+                  .select("set_key", F.col("first").alias("id"), "n"), "candidates")
+
+
 def _cluster_group(percent: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("id")
@@ -179,28 +260,37 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts, and texts of white space, have no run and are linked with nothing. Ids are
     distinct integers. Other columns are ignored. An empty table gives an empty result.
 
-    A group of candidates with more than ``GROUP_GRAMS`` n-grams is compared by shared
-    n-gram, and a still larger one in pairs of blocks, so that no task holds it whole.
+    A group of candidates with more than ``GROUP_GRAMS`` n-grams is compared in pairs of
+    blocks, so that no task holds it whole.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    levels = spans.rarity_order(spans.gram_counts(texts.select("text"), width, spans.LOWER_CODES))
-    schema = "id long, set_key long, n long, tokens array<long>"
-    found = stored(texts.mapInArrow(_sets(width, levels, percent, True), schema), "prefixes")
+    found = stored(texts.mapInArrow(_set_keys(width), "id long, set_key long, n long"), "set_keys")
     firsts = found.where("n > 0").groupBy("set_key").agg(F.min("id").alias("first"), F.min("n").alias("n"))
-
-    # An n-gram in the prefixes of two different sets makes them candidates.
-    tokens = found.select("set_key", F.explode("tokens").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("set_key").alias("least"), F.max("set_key").alias("most")).where("least < most")
-    shared = stored(tokens.join(shared.select("token", "least"), "token").distinct(), "shared_tokens")
+    candidates = _candidates(texts, firsts, width, percent)
+    sets = stored(texts.join(small_side(candidates.select("id")), "id").select("id", "text")
+                  .mapInArrow(_sets(width), "id long, set_key long, tokens array<long>"), "sets")
+
+    # In order of frequency, an n-gram in the prefixes of two sets makes them candidates of each other.
+    tokens = sets.select("set_key", F.explode("tokens").alias("token"))
+    frequency = tokens.groupBy("token").count().where("count > 1")
+    repeated = (tokens.join(frequency, "token").groupBy("set_key")
+                .agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("ordered")).join(candidates, "set_key"))
+    length = F.size("ordered") - F.ceil(percent * F.col("n") / 100) + 1  # those that occur once come first and link nothing
+    prefixes = repeated.select("set_key", F.slice("ordered", 1, F.greatest(length, F.lit(0)).cast("int")).alias("prefix"))
+    tokens = stored(prefixes.select("set_key", F.explode_outer("prefix.token").alias("token")).where("token is not null"), "prefixes")
+    least = tokens.groupBy("token").agg(F.min("set_key").alias("least"), F.max("set_key").alias("most")).where("least < most")
+    shared = stored(tokens.join(least.select("token", "least"), "token"), "shared_tokens")
     groups = connected_components(shared.select(F.col("set_key").alias("a"), F.col("least").alias("b")).distinct())
-    members = stored(groups.join(firsts, groups["node"] == firsts["set_key"])
-                     .select("set_key", "component", "first", "n"), "members")
-
-    # Small groups are compared whole, large ones by shared n-gram.
-    sizes = members.groupBy("component").agg(F.sum("n").alias("grams"))
-    members = members.join(sizes, "component")
-    whole = members.where(F.col("grams") <= GROUP_GRAMS).select(F.col("component").alias("unit"), "first", "n")
-    by_token = (members.where(F.col("grams") > GROUP_GRAMS).join(shared, "set_key")
+    members = stored(groups.join(candidates, groups["node"] == candidates["set_key"])
+                     .select("set_key", "component", F.col("id").alias("first"), "n"), "members")
+
+    # A group is compared in pairs of blocks, or by shared n-gram where this copies fewer n-grams.
+    spread = members.join(shared.groupBy("set_key").agg(F.count("token").alias("times")), "set_key")
+    copies = F.ceil(F.sum("n") / GROUP_GRAMS) * F.sum("n")
+    whole = spread.groupBy("component").agg((copies <= F.sum(F.col("n") * F.col("times"))).alias("whole"))
+    members = members.join(whole, "component")
+    whole = members.where("whole").select(F.col("component").alias("unit"), "first", "n")
+    by_token = (members.where("not whole").join(shared, "set_key")
                 .select((-F.col("token")).alias("unit"), "first", "n"))
     placed = whole.unionByName(by_token)
     blocks = placed.groupBy("unit").agg(F.ceil(F.sum("n") / GROUP_GRAMS).cast("int").alias("blocks"))
@@ -210,8 +300,6 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("unit", "first", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")), "groups")
 
-    wanted = small_side(stored(placed.select(F.col("first").alias("id")).distinct(), "wanted"))
-    sets = texts.join(wanted, "id").select("id", "text").mapInArrow(_sets(width, levels, percent, False), schema)
     links = (placed.join(sets, placed["first"] == sets["id"]).select("unit", "left", "right", "id", "tokens")
              .groupBy("unit", "left", "right").applyInArrow(_cluster_group(percent), "a long, b long"))
     linked = connected_components(links)

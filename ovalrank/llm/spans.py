@@ -12,13 +12,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 #: Bytes of text handled at once; a longer text is handled alone.
 SLAB_BYTES = 4 << 20
 
 #: Buckets of the table of hashed k-gram counts.
-COUNT_BUCKETS = 1 << 18
+COUNT_BUCKETS = 1 << 22
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -118,29 +117,41 @@ def gram_counts(texts: DataFrame, width: int, codes: np.ndarray) -> np.ndarray:
     task. It tells very frequent runs from ordinary ones, which serves as an order of
     search; no result depends on how exact the counts are.
     """
+    chunk = 1 << 16
+
     def count(batches):
         total = np.zeros(COUNT_BUCKETS, dtype=np.int64)
         for batch in slabs(batches, 0):
             words = Words(batch.column(0))
             runs, _ = grams(words.hashes(codes), words.first, width)
             total += np.bincount((runs & np.uint64(COUNT_BUCKETS - 1)).astype(np.int64), minlength=COUNT_BUCKETS)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total[at])], ["bucket", "n"])
+        if total.any():
+            parts = np.minimum(total, 65535).astype(np.uint16).reshape(-1, chunk)
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, part = np.zeros(chunk, dtype=np.int64), 0
+        for batch in batches:
+            part = batch.column(0)[0].as_py()
+            for counts in batch.column(1):
+                total += np.frombuffer(counts.as_buffer(), dtype=np.uint16)
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.minimum(total, 2**31 - 1).astype(np.int32).tobytes()], pa.binary())], ["part", "counts"])
 
-    rows = texts.mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(COUNT_BUCKETS, dtype=np.int64)
-    out[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
-    return out
+    schema = "part int, counts binary"
+    out = np.zeros((COUNT_BUCKETS // chunk, chunk), dtype=np.int64)
+    for row in texts.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect():  # 16 MB in all
+        out[row["part"]] = np.frombuffer(row["counts"], dtype=np.int32)
+    return out.ravel()
 
 
 def rarity_order(counts: np.ndarray) -> np.ndarray:
     """A level per bucket of ``gram_counts``: 0 for ordinary counts, higher the more frequent."""
     mean = counts.mean()
-    excess = counts - mean - 5 * np.sqrt(mean) - 8
-    return np.where(excess > 0, np.clip(np.log2(np.maximum(excess, 1)).astype(np.int64) + 1, 1, 31), 0).astype(np.uint64)
+    excess = counts - mean - 4 * np.sqrt(mean) - 2
+    return np.where(excess > 0, np.clip(np.log2(np.maximum(excess, 1)) + 1, 1, 31), 0).astype(np.uint8)
 
 
 def ordered_tokens(runs: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """Run hashes as positive numbers that sort rare runs first, the same way everywhere."""
     level = levels[(runs & np.uint64(COUNT_BUCKETS - 1)).astype(np.int64)]
-    return ((level << np.uint64(58)) | (mix(runs) >> np.uint64(6))).astype(np.int64)
+    return ((level.astype(np.uint64) << np.uint64(58)) | (mix(runs) >> np.uint64(6))).astype(np.int64)
