@@ -24,7 +24,7 @@ _SPACE = "▁"  # stands for a blank within pieces
 _NONE = np.int64(1 << 40)
 
 #: Bytes of text encoded at once. The more, the more words are repeats.
-SLAB_BYTES = 12 << 20
+SLAB_BYTES = 5 << 20
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -186,7 +186,7 @@ class PieceModel:
         ids, first = self._with_bytes(symbols, sizes)
         index = coded.indices.to_numpy()
         counts = np.diff(first)[index]
-        flat = ids[_ranges(first[index], counts)]
+        flat = ids.astype(np.int32)[_ranges(first[index], counts)]
         at = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets)]
         return np.insert(flat, at[1:], self.end_id), at + np.arange(len(at))
 
