@@ -6,7 +6,7 @@ WITH s AS (
   FROM live_states
 ), st AS (
   SELECT state_id, match_id,
-         CAST(greatest(0, 80 - minute) AS DOUBLE) / 80 AS ft,
+         CASE WHEN minute IS NOT NULL THEN CAST(greatest(0, 80 - minute) AS DOUBLE) / 80 END AS ft,
          points_a - points_b AS up,
          expected_a, expected_b
   FROM s

@@ -12,7 +12,8 @@ GAME_MINUTES = 80
 
 def time_left(minute):
     """Fraction of the game left: max(0, 80 - minute) / 80; null when unknown."""
-    return F.greatest(F.lit(0.0), (F.lit(GAME_MINUTES) - minute).cast("double")) / GAME_MINUTES
+    left = F.greatest(F.lit(0.0), (F.lit(GAME_MINUTES) - minute).cast("double")) / GAME_MINUTES
+    return F.when(minute.isNotNull(), left)  # greatest() alone would skip the null
 
 
 def in_game_probabilities(states: DataFrame) -> DataFrame:

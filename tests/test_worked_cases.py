@@ -159,3 +159,13 @@ def test_numbering_matches_a_window_on_a_hot_group(spark):
     assert got.columns == ["g", "k", "tie", "seq"]
     key = lambda r: (r[0], r[3])
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+def test_unknown_minute_has_no_probabilities(spark):
+    from ovalrank.operators.live import in_game_probabilities
+
+    states = spark.createDataFrame([(1, "m", None, 10, 3, 20.0, 18.0), (2, "m", 80, 10, 3, 20.0, 18.0)],
+                                   "state_id long, match_id string, minute int, points_a int, points_b int, expected_a double, expected_b double")
+    unknown, over = sorted(in_game_probabilities(states).collect())
+    assert (unknown.ft, unknown.win, unknown.lose, unknown.tie) == (None, None, None, None)
+    assert (over.ft, over.win, over.lose, over.tie) == (0.0, 1.0, 0.0, 0.0)
