@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ovalrank.llm.tables import read_table, small_side, stored
 
-#: Digits, a-z and all characters beyond ASCII; A-Z are lower-cased before.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Digits, letters and all characters beyond ASCII.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Words of a fingerprint for windows that are longer.
 GRAM = 5
@@ -24,12 +24,18 @@ PLACE_BITS = 28
 
 
 def word_hashes(text: Column) -> Column:
-    """Hash of each word of a text, in order; none for null."""
+    """Hash of each word of a text, in order, with A-Z as a-z; none for null."""
     lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
     return F.coalesce(F.transform(words, lambda w: F.xxhash64(w)), F.array().cast("array<long>"))
 
 
+def coarse_hashes(text: Column) -> Column:
+    """As ``word_hashes``, but in lower case beyond ASCII, too: much faster, and equal words stay equal."""
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    return F.coalesce(F.transform(words, lambda w: F.xxhash64(F.lower(w))), F.array().cast("array<long>"))
+
+
 def _range(start: Column | int, count: Column) -> Column:
     """``count`` numbers from ``start``; none if ``count`` is not positive."""
     start = F.lit(start) if isinstance(start, int) else start
@@ -37,7 +43,7 @@ def _range(start: Column | int, count: Column) -> Column:
 
 
 def fingerprints(texts: DataFrame, window: int) -> DataFrame:
-    """``texts`` (with ``words``, see ``word_hashes``) with a row per winnowed ``gram`` and its ``place``."""
+    """``texts`` (with ``words``, see ``coarse_hashes``) with a row per winnowed ``gram`` and its ``place``."""
     width = min(GRAM, window)
     hashed = texts.withColumn("grams", F.transform(
         _range(0, F.size("words") - width + 1),
@@ -57,7 +63,7 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
     start = F.col("place") - F.col("back")
     return (fingerprints(items, window).withColumn("back", F.explode(back))
             .where((start >= 0) & (start + window <= F.size("words")))
-            .select("gram", "back", "item", F.xxhash64(F.slice("words", start + 1, window)).alias("hash")).distinct())
+            .select("gram", "back", "item", F.xxhash64(F.slice("exact", start + 1, window)).alias("hash")).distinct())
 
 
 def find_benchmark_texts(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -74,10 +80,11 @@ def find_benchmark_texts(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = stored(items.where(F.col(item_col).isNotNull())
-                   .select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("words"))
+                   .select(F.col(item_col).alias("item"), coarse_hashes(F.col(item_text_col)).alias("words"),
+                           word_hashes(F.col(item_text_col)).alias("exact"))
                    .where(F.size("words") > 0), "items")
     lengths = [r[0] for r in items.select(F.least(F.size("words"), F.lit(window))).distinct().collect()]  # at most ``window`` numbers
-    hashed = texts.select("id", word_hashes(F.col("text")).alias("words"))
+    hashed = texts.select("id", coarse_hashes(F.col("text")).alias("words"))
     found = None
     for length in sorted(lengths) or [window]:
         targets = items.where(F.least(F.size("words"), F.lit(window)) == length)
@@ -91,8 +98,9 @@ def find_benchmark_texts(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     same = F.filter("found", lambda h: F.xxhash64(F.slice("words", h["start"] + 1, h["length"])) == h["hash"])
     covered = F.flatten(F.transform("found", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1)))
     none = F.array()
-    return (texts.join(found, "id", "left").select("id", "found", word_hashes(F.col("text")).alias("words"))
-            .select("id", F.size("words").cast("long").alias("n_words"), F.when(F.col("found").isNotNull(), same).alias("found"))
+    return (texts.join(found, "id", "left").select("id", "found", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
+                    F.when(F.col("found").isNotNull(), word_hashes(F.col("text"))).alias("words"))
+            .select("id", "n_words", F.when(F.col("found").isNotNull(), same).alias("found"))
             .select(F.col("id").alias(id_col), "n_words",
                     F.coalesce(F.sort_array(F.array_distinct(covered)), none.cast("array<int>")).alias("hits"),
                     F.coalesce(F.array_distinct(F.transform("found", lambda h: h["item"])),
