@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ovalrank.llm.tables import read_table, small_side, stored
 
-#: Digits, letters and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Digits, letters and all characters beyond ASCII. Java looks single characters up in one table, but tests ranges one by one.
+WORD = "[^" + "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum()) + "]+"
 
 #: Words of a fingerprint for windows that are longer.
 GRAM = 5
@@ -47,10 +47,10 @@ def fingerprints(texts: DataFrame, window: int) -> DataFrame:
     width = min(GRAM, window)
     hashed = texts.withColumn("grams", F.transform(
         _range(0, F.size("words") - width + 1),
-        lambda i: F.shiftleft(F.shiftright(F.xxhash64(F.slice("words", i + 1, width)), PLACE_BITS), PLACE_BITS).bitwiseOR(i.cast("long"))))
+        lambda i: F.shiftleft(F.shiftright(F.xxhash64(*[F.get("words", i + k) for k in range(width)]), PLACE_BITS), PLACE_BITS).bitwiseOR(i.cast("long"))))
     if window > width:
         hashed = hashed.withColumn("grams", F.array_distinct(F.transform(
-            _range(1, F.size("grams") - (window - width)), lambda i: F.array_min(F.slice("grams", i, window - width + 1)))))
+            _range(0, F.size("grams") - (window - width)), lambda i: F.least(*[F.get("grams", i + k) for k in range(window - width + 1)]))))
     # Not explode: Spark would filter by size first, and work out the hashes anew for each word.
     return (hashed.withColumn("gram", F.explode_outer("grams")).drop("grams").where(F.col("gram").isNotNull())
             .withColumn("place", F.col("gram").bitwiseAND((1 << PLACE_BITS) - 1).cast("int"))
