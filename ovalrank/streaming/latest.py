@@ -56,9 +56,13 @@ def current_table(spark: SparkSession, log_dir: str, keys: Sequence[str],
 
 def file_stream(spark: SparkSession, folder: str, file_glob: str,
                 max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` matching ``file_glob`` (schema from a scan)."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Stream the Parquet files or tables of ``folder`` matching ``file_glob`` (schema from a scan).
+
+    A match may be one file or a folder of part files. The braces make every name a
+    pattern, which is the form in which a file stream takes both.
+    """
+    path = f"{folder.rstrip('/')}/{{{file_glob}}}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
