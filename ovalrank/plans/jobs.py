@@ -359,9 +359,8 @@ def rest_models(spark: SparkSession, base: str) -> dict:
         return _MODELS[key]
     comps = Tables(spark, base).competitions
     frame = stage(spark, rest_frame(spark, base), "rest_frame")
-    plain = fit_mixed(spark, frame, comps, laplace_stage=False)
-    rested = fit_mixed(spark, frame, comps, extra_fixed=["team_bucket", "opponent_bucket"],
-                       laplace_stage=False)
+    plain = fit_mixed(spark, frame, comps)
+    rested = fit_mixed(spark, frame, comps, extra_fixed=["team_bucket", "opponent_bucket"])
     model = {"frame": frame, "plain": plain, "rest": rested,
              "coefs": stage(spark, rested.coefficients(), "rest_coefficients")}
     _MODELS[key] = model
