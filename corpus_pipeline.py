@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, folder) and returns a table; ``run`` writes it as Parquet
 and reads it again as the documents of the next stage.
+
+Ids of documents may be null or repeated. The stages tell rows apart by a number of their
+own, which rises with the id, so no row is lost or multiplied by a join.
 """
 
 from __future__ import annotations
@@ -19,28 +22,48 @@ from ovalrank.llm.substring_dedup import remove_repeated_passages
 from ovalrank.llm.tables import read_table, stored
 
 
+#: Column with the number of a row, from the first stage up to the encoding.
+ROW = "stage_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a distinct number per row, in order of id and null ids last. Numbers that are there stay."""
+    if ROW in docs.columns:
+        return docs
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    return stored(ordered.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely good than toxic or of poor quality."""
-    return keep_good_documents(spark, docs, folder)
+    return keep_good_documents(spark, numbered(docs), folder)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    return docs.join(link_similar_texts(docs).where("component_id = doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group of near-duplicates.
+
+    Texts without words are linked with nothing; of these only repeated rows go.
+    """
+    docs = numbered(docs)
+    first = docs.groupBy("doc_id", F.xxhash64("text")).agg(F.min(ROW).alias(ROW))
+    kept = link_similar_texts(docs, ROW).where(F.col("component_id") == F.col(ROW)).join(first, ROW, "left_semi")
+    return docs.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages of earlier ones; those left without a word go."""
-    left = remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
+    docs = numbered(docs)
+    left = remove_repeated_passages(docs, ROW).where("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept"))
     changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
-    return docs.join(left, "doc_id").select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    return docs.join(left, ROW).select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in which no benchmark text occurs."""
-    found = find_benchmark_texts(docs, read_table(spark, folder, "benchmark")).where(F.size("hits") > 0)
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    docs = numbered(docs)
+    found = find_benchmark_texts(docs, read_table(spark, folder, "benchmark"), ROW).where(F.size("hits") > 0)
+    return docs.join(found, ROW, "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
