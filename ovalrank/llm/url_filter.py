@@ -76,6 +76,21 @@ def split_name(name: str, scores: dict[str, float]) -> list[str]:
     return words[::-1]
 
 
+def with_words(scores: dict[str, float], words: tuple[str, ...]) -> dict[str, float]:
+    """``scores`` in which each of ``words`` is known and likelier than any split of it.
+
+    A word of no page counts as one of the rarest.
+    """
+    least = min(scores.values(), default=0.0)
+    out = dict(scores)
+    for word in sorted(words, key=len):
+        out.pop(word, None)
+        parts = split_name(word, out)
+        split = sum(out[p] if p in out and len(p) > 1 else least - 5 for p in parts)
+        out[word] = max(scores.get(word, least), split + 1e-6)
+    return out
+
+
 def _url_words(scores: dict[str, float]):
     split = lru_cache(100_000)(lambda name: tuple(split_name(name, scores)))
 
@@ -91,12 +106,12 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url_col: str = "u
 
     The longest rule that fits decides. Urls without one are judged by a multinomial naive
     Bayes model of their words. It learns from all urls: by rule where there is one, else by
-    ``blocked_words``. Null urls and those without ``://`` have no words and get the more
-    frequent verdict. Columns with the names of new ones are replaced.
+    ``blocked_words`` (lower-case letters) in host or path. Null urls and those without ``://``
+    have no words and get the more frequent verdict. Columns with the names of new ones are replaced.
     """
     spark, added = pages.sparkSession, ["host", "path", "rule", "verdict"]
     kept = [c for c in pages.columns if c not in [*added, text_col]]
-    scores = spark.sparkContext.broadcast(word_scores(pages.select(text_col)))
+    scores = spark.sparkContext.broadcast(with_words(word_scores(pages.select(text_col)), blocked_words))
     host, path = host_and_path(F.col(url_col))
     rows = pages.select(*[F.col(f"`{c}`") for c in kept], host.alias("host"), path.alias("path"))
     rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), [r for _, r in rules]))
@@ -110,7 +125,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url_col: str = "u
         return pd.Series([of(h, p) for h, p in zip(hosts, paths)], dtype=object)
 
     rows = stored(rows.select("*", verdicts.alias("by_rule"), words("host", "path").alias("words")), "url_words")
-    label = F.coalesce(F.col("by_rule") == "block", F.arrays_overlap("words", F.array(*[F.lit(w) for w in blocked_words])), F.lit(False))
+    blocked = F.array(*[F.lit(start + w) for w in blocked_words for start in ("", "/")])
+    label = F.coalesce(F.col("by_rule") == "block", F.arrays_overlap("words", blocked), F.lit(False))
     bucket = F.pmod(F.crc32(F.col("word").cast("binary")), F.lit(BUCKETS))
     counts = (rows.select(label.alias("block"), F.explode_outer("words").alias("word"))
               .groupBy("block", bucket.alias("bucket")).count().collect())  # at most two rows per bucket

@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 
-from ovalrank.llm.url_filter import PAGE_RULES, judge_urls, split_name
+from ovalrank.llm.url_filter import PAGE_RULES, judge_urls, split_name, with_words
 from ovalrank.llm.warc_derivatives import build_derivatives
 
 URLS = [("http://a.EXAMPLE.org/en/7?x", "a.example.org", "/en/7", "org/"), ("x://example.org/es/", "example.org", "/es/", "example.org/es/"),
@@ -29,6 +29,21 @@ def test_rules_and_words_judge_urls(spark):
     assert judge_urls(pages.limit(0), PAGE_RULES).count() == 0
 
 
+def test_blocked_words_count_in_paths_and_when_no_page_has_them(spark):
+    text = "<p>" + "po rn via gra cheap garden news " * 50 + "</p>"
+    urls = [f"x://{w}{i}.net/{p}" for i in range(8) for w, p in [("garden", "casino/1"), ("cheap-viagra", "a"), ("cheapporn", "a")]]
+    urls += [f"x://news{i}.net/a" for i in range(24)]
+    pages = spark.createDataFrame([(i, u, text) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, []).collect()}
+    assert [got[i] for i in range(len(urls))] == ["block"] * 24 + ["allow"] * 24
+
+
+def test_added_words_are_found_whole():
+    scores = with_words({"po": -1.0, "rn": -1.0, "leads": -4.0, "rare": -9.0}, ("porn", "ads"))
+    assert split_name("porn", scores) == ["porn"] and split_name("rareporn", scores) == ["rare", "porn"]
+    assert split_name("leads", scores) == ["leads"] and split_name("ads", with_words({}, ("ads",))) == ["ads"]
+
+
 def test_names_split_into_their_likeliest_words():
     scores = {"free": -2.0, "bets": -3.0, "be": -2.0, "freebe": -9.0}
     assert split_name("freebets", scores) == ["free", "bets"] and split_name("", scores) == [] and split_name("zq", {}) == ["z", "q"]
