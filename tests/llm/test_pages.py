@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import zlib
+
+import pyarrow as pa
+import pytest
 
 from ovalrank.llm.url_filter import PAGE_RULES, judge_urls, split_name, with_words
-from ovalrank.llm.warc_derivatives import build_derivatives
+from ovalrank.llm.warc_derivatives import build_derivatives, derive
 
 URLS = [("http://a.EXAMPLE.org/en/7?x", "a.example.org", "/en/7", "org/"), ("x://example.org/es/", "example.org", "/es/", "example.org/es/"),
         ("x://m.example.org/en/12", "m.example.org", "/en/12", "example.org/en/1"), ("x://a.com/fr/1#t", "a.com", "/fr/1", "com/fr/"),
@@ -61,3 +66,35 @@ def test_derivatives_refer_to_their_source(spark):
     assert about.source_digest == "sha1:" + base64.b32encode(hashlib.sha1(page.encode()).digest()).decode()
     fields, _, block = text.record.partition(b"\r\n\r\n")
     assert b"WARC-Refers-To: <urn:a>" in fields and f"Content-Length: {len(text.content)}".encode() in fields and block == b"One & two\nthree\r\n\r\n"
+
+
+PAGE = b"<p>One</p><p>" + b"two " * 300 + b"</p>"
+
+
+def response(http: bytes, body: bytes, warc: bytes = b"") -> bytes:
+    """A made-up response record."""
+    block = b"HTTP/1.1 203 Changed\r\n" + http + b"\r\n" + body
+    return b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:a>\r\n" + warc + b"Content-Length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n"
+
+
+def in_chunks(body: bytes) -> bytes:
+    return b"".join(b"%x;x=1\r\n%s\r\n" % (len(body[i:i + 50]), body[i:i + 50]) for i in range(0, len(body), 50)) + b"0\r\n\r\n"
+
+
+def test_all_source_fields_and_digests_are_kept():
+    http = b"Set-Cookie: a=1\r\nSet-Cookie: b=2\r\nLink: <x>,\r\n <y>\r\nX-Name: caf\xe9\r\n"
+    about = derive(response(http, PAGE, b"WARC-Block-Digest: sha1:B\r\nWARC-Payload-Digest: sha1:P\r\nWARC-IP-Address: 10.0.0.1\r\n"))[0]
+    lines = about[7].split("\r\n")
+    for line in ("source-set-cookie: a=1", "source-set-cookie: b=2", "source-link: <x>, <y>", "source-x-name: café", "source-status-line: HTTP/1.1 203 Changed",
+                 "source-block-digest: sha1:B", "source-payload-digest: sha1:P", "source-warc-ip-address: 10.0.0.1"):
+        assert line in lines
+
+
+@pytest.mark.parametrize("http, body", [
+    (b"Transfer-Encoding: chunked\r\n", in_chunks(PAGE)), (b"Transfer-Encoding: chunked\r\n", PAGE),
+    (b"Content-Encoding: gzip\r\n", gzip.compress(PAGE[:100]) + gzip.compress(PAGE[100:])), (b"Content-Encoding: gzip\r\n", PAGE),
+    (b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n", in_chunks(gzip.compress(PAGE))),
+    (b"Content-Encoding: deflate\r\n", zlib.compress(PAGE)), (b"Content-Encoding: deflate\r\n", zlib.compress(PAGE, wbits=-15)),
+    (b"Content-Encoding: br\r\n", pa.compress(PAGE, "brotli", asbytes=True)), (b"Content-Encoding: zstd\r\n", pa.compress(PAGE, "zstd", asbytes=True))])
+def test_text_is_taken_from_the_decoded_body(http, body):
+    assert derive(response(http, body))[1][7] == "One\n" + " ".join(["two"] * 300)
