@@ -46,6 +46,25 @@ def test_scan_joins_documents_across_blocks_and_files(spark, tmp_path, block):
     assert [tuple(r) for r in got] == expected
 
 
+def test_large_files_are_read_in_ranges(spark, tmp_path):
+    ids = np.full(3000, 7, "<u2")
+    ids[[10, 999, 1000, 2500]] = 2
+    (tmp_path / "a b%20.bin").write_bytes(ids.tobytes())
+    ranges = read_flat_files(spark, str(tmp_path), range_bytes=2000)
+    assert sorted((r.start, r.length) for r in ranges.collect()) == [(0, 2000), (2000, 2000), (4000, 2000)]
+    got = sorted(count_document_tokens(ranges, 2, block_ids=300).collect())
+    assert [tuple(r) for r in got] == [(0, 0, 11, True), (1, 11, 989, True), (2, 1000, 1, True), (3, 1001, 1500, True), (4, 2501, 499, False)]
+
+
+def test_a_file_beyond_two_gigabytes(spark, tmp_path):
+    with open(tmp_path / "ids", "wb") as file:  # a hole takes no disk
+        file.truncate((2 << 30) + 4096)
+        file.seek(2 << 30)
+        file.write(b"\x02\x00")
+    got = sorted(count_document_tokens(read_flat_files(spark, str(tmp_path)), 2).collect())
+    assert [tuple(r) for r in got] == [(0, 0, (1 << 30) + 1, True), (1, (1 << 30) + 1, 2047, False)]
+
+
 def test_scan_of_nothing(spark):
     files = spark.createDataFrame([("a", None), ("b", b"")], "path string, content binary")
     assert count_document_tokens(files, 2).count() == 0
