@@ -105,6 +105,14 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     return rows.join(totals, "file").select(F.col("id").alias(id_col), start.alias("start"), "n_tokens", "ids_crc32")
 
 
+def find_documents(spark: SparkSession, path: str, wanted: list[int], id_col: str = "doc_id") -> DataFrame:
+    """(id, ids) of the wanted documents in token files; ids that are in no file give no row.
+
+    The ORC reader gets the filter, so it skips stripes and row groups by their indexes and Bloom filters.
+    """
+    return spark.read.schema(f"{id_col} long, ids array<int>").orc(path).where(F.col(id_col).isin(wanted))
+
+
 def documents_in_token_files(spark, folder: str) -> DataFrame:
     """Write the texts of ``documents`` to token files and tell where each document lies in them."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ovalrank.llm.separator_scan import count_document_tokens, read_flat_files
-from ovalrank.llm.token_orc import read_token_files, write_token_files
+from ovalrank.llm.token_orc import find_documents, read_token_files, write_token_files
 from tests.llm.odd_rows import documents, made_up_texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -30,6 +30,18 @@ def test_orc_files_hold_the_library_ids_in_order(spark, tmp_path):
     assert len(got) == len(texts)
 
 
+def test_wanted_documents_are_found_by_the_orc_reader(spark, tmp_path):
+    with open(PATH, encoding="utf-8") as file:
+        content = file.read()
+    docs = spark.createDataFrame([(i * 2, f"text {i}") for i in range(3000)], "doc_id long, text string")
+    write_token_files(docs, f"{tmp_path}/ids", content, 2)
+    found = find_documents(spark, f"{tmp_path}/ids", [0, 7, 2468, 5998, 6000])
+    library = Tokenizer.from_str(content)
+    assert {r.doc_id: r.ids for r in found.collect()} == {i: [*library.encode(f"text {i // 2}", add_special_tokens=False).ids, 2] for i in (0, 2468, 5998)}
+    assert "PushedFilters: [In(doc_id" in found._jdf.queryExecution().toString()
+    assert find_documents(spark, f"{tmp_path}/ids", [1, -5]).count() == 0
+
+
 @pytest.mark.parametrize("block", [3, 1000])
 def test_scan_joins_documents_across_blocks_and_files(spark, tmp_path, block):
     rng = np.random.default_rng(1)
