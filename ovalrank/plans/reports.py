@@ -30,17 +30,17 @@ MAX_SCALE = 6
 
 
 def rounded(value: Column, scale: Column) -> Column:
-    """Round to a per-row number of decimals (0 to 6), half away from zero."""
+    """Round to a per-row number of decimals (0 to 6), half away from zero; beyond 6 it stays as it is."""
     out = None
     for k in range(MAX_SCALE + 1):
         expr = F.round(value, k)
         out = F.when(scale == k, expr) if out is None else out.when(scale == k, expr)
-    return out
+    return out.when(scale > MAX_SCALE, value)
 
 
 def write_report_csv(df: DataFrame, path: str, order: list[str]) -> None:
-    """One header CSV per competition, rows sorted by ``order`` within each file."""
-    (df.repartition("competition").sortWithinPartitions("competition", *order)
+    """A folder of header CSVs per competition, rows sorted by ``order`` within and across its files."""
+    (df.repartitionByRange("competition", *order).sortWithinPartitions("competition", *order)
      .write.mode("overwrite").partitionBy("competition").option("header", True).csv(path))
 
 
