@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Bytes of text handled at once; a longer text is handled alone.
-SLAB_BYTES = 4 << 20
+SLAB_BYTES = 2 << 20
 
 #: Buckets of the table of hashed k-gram counts.
 COUNT_BUCKETS = 1 << 22
@@ -124,7 +124,7 @@ def gram_counts(texts: DataFrame, width: int, codes: np.ndarray) -> np.ndarray:
         for batch in slabs(batches, 0):
             words = Words(batch.column(0))
             runs, _ = grams(words.hashes(codes), words.first, width)
-            total += np.bincount((runs & np.uint64(COUNT_BUCKETS - 1)).astype(np.int64), minlength=COUNT_BUCKETS)
+            np.add.at(total, (runs & np.uint64(COUNT_BUCKETS - 1)).astype(np.int64), 1)
         if total.any():
             parts = np.minimum(total, 65535).astype(np.uint16).reshape(-1, chunk)
             yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "counts"])
