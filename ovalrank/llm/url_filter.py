@@ -25,6 +25,9 @@ VOCABULARY = 50_000
 #: Hashed counts of the naive Bayes model.
 BUCKETS = 1 << 16
 
+#: Added to each of these counts. Far more buckets than words are empty, so a larger number would drown the words.
+SMOOTHING = 0.01
+
 #: Words that mark a url without a rule as one to block when the model is trained.
 BLOCKED_WORDS = ("ads", "bets", "casino", "pills", "porn", "viagra")
 
@@ -130,7 +133,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url_col: str = "u
     bucket = F.pmod(F.crc32(F.col("word").cast("binary")), F.lit(BUCKETS))
     counts = (rows.select(label.alias("block"), F.explode_outer("words").alias("word"))
               .groupBy("block", bucket.alias("bucket")).count().collect())  # at most two rows per bucket
-    seen = np.ones((2, BUCKETS))
+    seen = np.full((2, BUCKETS), SMOOTHING)
     for row in counts:
         if row["bucket"] is not None:
             seen[int(row["block"]), row["bucket"]] += row["count"]

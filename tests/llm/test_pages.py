@@ -98,3 +98,16 @@ def test_all_source_fields_and_digests_are_kept():
     (b"Content-Encoding: br\r\n", pa.compress(PAGE, "brotli", asbytes=True)), (b"Content-Encoding: zstd\r\n", pa.compress(PAGE, "zstd", asbytes=True))])
 def test_text_is_taken_from_the_decoded_body(http, body):
     assert derive(response(http, body))[1][7] == "One\n" + " ".join(["two"] * 300)
+
+
+def test_naive_bayes_blocks_only_names_with_blocked_words(spark):
+    """Made-up hosts join a few dozen words; a third of them have one of the blocked words."""
+    import random
+
+    rng = random.Random(1)
+    plain = ["garden", "news", "music", "travel", "river", "stone", "paper", "north", "light", "market", "summer", "bridge"]
+    names = ["-".join(["".join(rng.sample(plain, 2)), rng.choice(["casino", "pills", *["shop"] * 4])]) for _ in range(400)]
+    text = "<p>" + " ".join(plain * 3 + ["casino", "pills", "shop"]) + "</p>"
+    pages = spark.createDataFrame([(i, f"x://m.{n}.example.com/en/{i}", text) for i, n in enumerate(names)], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, PAGE_RULES).collect()}
+    assert [got[i] for i in range(len(names))] == ["block" if "casino" in n or "pills" in n else "allow" for n in names]
