@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovalrank.llm import spans
-from ovalrank.llm.tables import read_table
+from ovalrank.llm.tables import read_table, shared
 
 _SPACE = "▁"  # stands for a blank within pieces
 _NONE = np.int64(1 << 40)
@@ -220,11 +220,11 @@ class PieceModel:
 
 def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, ids) of whole texts, each with an end id; a null or empty text has the end id alone."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    sent = shared(docs.sparkSession, model)
 
     def run(batches):
         for batch in spans.slabs(batches, 1, SLAB_BYTES):
-            ids, first = shared.value.encode(batch.column(1))
+            ids, first = sent().encode(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(first.astype(np.int32), ids.astype(np.int32))], ["id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -238,7 +238,7 @@ def decode_ids(encoded: DataFrame, model: PieceModel, ids_col: str = "ids") -> D
     Ids are hashed as decimal numbers with a blank between. Null ids count as none. Columns of
     these three names are replaced.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    sent = shared(encoded.sparkSession, model)
     added = ["decoded", "ids_sha256", "decoded_sha256"]
     kept = [c for c in encoded.columns if c not in added]
     at = kept.index(ids_col)
@@ -246,14 +246,14 @@ def decode_ids(encoded: DataFrame, model: PieceModel, ids_col: str = "ids") -> D
     schema = rows.select("*", *[F.lit("").alias(c) for c in added]).schema
 
     def run(batches):
-        numbers = pa.array([f"{i} ".encode() for i in range(len(shared.value.pieces))], pa.large_binary())
+        numbers = pa.array([f"{i} ".encode() for i in range(len(sent().pieces))], pa.large_binary())
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
                 lists = part.column(at)
                 first = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
                 ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                texts = shared.value.decode(ids, first)
+                texts = sent().decode(ids, first)
                 data, ends = spans.text_bytes(numbers.take(pa.array(ids)))
                 data, ends = memoryview(data), ends[first].tolist()
                 digests = [hashlib.sha256(data[a:max(a, b - 1)]).hexdigest() for a, b in zip(ends[:-1], ends[1:])]

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +15,8 @@ from ovalrank.plans.staging import stage
 #: Rows of two or three numbers up to which a join side is sent to every executor (about 32 MB).
 BROADCAST_ROWS = 500_000
 
+T = TypeVar("T")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored Parquet table of ``folder``."""
@@ -25,6 +32,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return stage(df.sparkSession, df, f"llm/{name}")
 
 
+def shared(spark: SparkSession, value: T) -> Callable[[], T]:
+    """Send ``value`` to every executor once; the function returned gives it to a task.
+
+    The class of ``value`` travels with it, so executors need no copy of this package.
+    """
+    packed, held = spark.sparkContext.broadcast(cloudpickle.dumps(value)), []
+
+    def get() -> T:
+        if not held:
+            held.append(pickle.loads(packed.value))
+        return held[0]
+    return get
+
+
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``rows`` rows, else as it is.
 
