@@ -98,7 +98,8 @@ def row_terms(eta, y, family):
 
     ``family`` is None for Poisson (without the log y! constant, summed separately)
     or (pz, alpha) arrays of shape (K, 1) for the zero-inflated negative binomial
-    with variance mu + alpha mu^2 and constant zero probability pz. The second
+    with variance mu + alpha mu^2 and constant zero probability pz. Either may be 0:
+    no extra zeros, or Poisson counts. The second
     derivative is floored at a small positive value, keeping each Newton step a
     descent step where the zero mixture is locally concave.
     """
@@ -106,18 +107,21 @@ def row_terms(eta, y, family):
     if family is None:
         return mu - y * eta, mu - y, mu
     pz, alpha = family
-    r = 1.0 / alpha
-    log_r_mu = np.log(r + mu)
-    lnb = (np_lgamma(y + r) - np_lgamma(r) - np_lgamma(y + 1.0)
-           + r * (np.log(r) - log_r_mu) + y * (eta - log_r_mu))
-    d1 = r * (y - mu) / (r + mu)
-    d2 = (y + r) * r * mu / (r + mu) ** 2
+    # log((y + r - 1)! / (r - 1)!) - y log r with r = 1 / alpha, as a sum that also holds for alpha = 0.
+    steps = np.log1p(alpha * np.arange(int(y.max(initial=0)))[None, :])
+    rising = np.concatenate([np.zeros((len(alpha), 1)), np.cumsum(steps, axis=1)], axis=1)[:, y.astype(np.int64)]
+    spread = 1.0 + alpha * mu
+    log_spread = np.log1p(alpha * mu)
+    lnb0 = -np.where(alpha > 0, log_spread / np.where(alpha > 0, alpha, 1.0), mu)
+    lnb = rising - y * log_spread + lnb0 + y * eta - np_lgamma(y + 1.0)
+    d1 = (y - mu) / spread
+    d2 = (1.0 + alpha * y) * mu / spread ** 2
     zero = y == 0
-    lnb0 = r * (np.log(r) - log_r_mu)
-    mix0 = np.logaddexp(np.log(pz), np.log1p(-pz) + lnb0)
+    with np.errstate(divide="ignore"):
+        mix0 = np.logaddexp(np.log(pz), np.log1p(-pz) + lnb0)
     q = np.exp(np.log1p(-pz) + lnb0 - mix0)
-    f1 = -r * mu / (r + mu)
-    f2 = -r * r * mu / (r + mu) ** 2
+    f1 = -mu / spread
+    f2 = -mu / spread ** 2
     ll = np.where(zero, mix0, np.log1p(-pz) + lnb)
     g1 = np.where(zero, q * f1, d1)
     g2 = np.where(zero, -(q * f2 + q * (1 - q) * f1 * f1), d2)

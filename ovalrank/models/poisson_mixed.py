@@ -21,7 +21,6 @@ all competitions:
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,7 +72,7 @@ class FitResult:
             for term, val in zip(("offense", "defense", "game_id"), (so, sd_, sg)):
                 rows.append((comp, term, "sd", term, abs(val)))
             if "family" in c.extra:
-                pz, alpha = c.extra["family"]
+                pz, alpha = (x if x > 1e-10 else 0.0 for x in c.extra["family"])
                 rows.append((comp, "pz", "structural", "pz", float(pz)))
                 rows.append((comp, "alpha", "structural", "alpha", float(alpha)))
         table = self.spark.createDataFrame(rows, COEF_SCHEMA)
@@ -235,7 +234,7 @@ def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataF
         core = np.concatenate([cand.beta, cand.sd]) if laplace_stage else cand.sd.copy()
         if n_extra:
             pz, alpha = cand.extra["family"]
-            core = np.concatenate([core, [math.log(pz / (1 - pz)), math.log(alpha)]])
+            core = np.concatenate([core, np.sqrt([pz, alpha])])
         return core
 
     # First-order prediction of the team modes at a new parameter point, from the
@@ -252,8 +251,8 @@ def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataF
             uo, ud = u[:dz.n_o].copy(), u[dz.n_o:].copy()
         extra = {}
         if n_extra:
-            lz, la = psi[-2], psi[-1]
-            extra["family"] = (1.0 / (1.0 + math.exp(-lz)), math.exp(la))
+            # Squares can reach 0, where the slope in the root vanishes: a maximum at the border is an ordinary one.
+            extra["family"] = (min(psi[-2] ** 2, 0.999), psi[-1] ** 2)
             psi = psi[:-2]
         if laplace_stage:
             return Candidate(psi[:dz.p].copy(), psi[dz.p:].copy(), uo, ud, extra)
@@ -268,6 +267,7 @@ def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataF
     last_step = {c: None for c in designs}
     loglik = {c: np.nan for c in designs}
     last_hess: dict[str, np.ndarray] = {}
+    escapes = {c: 0 for c in designs}
     trust = {c: 1.0 for c in designs}
     n_fixed_psi = {c: designs[c].p if laplace_stage else 0 for c in designs}
     active = set(designs)
@@ -337,6 +337,13 @@ def fit_poisson_mixed(spark: SparkSession, frame: DataFrame, competitions: DataF
             else:
                 trust[c] = min(1.0, trust[c] * 2.0)
             if np.max(np.abs(delta)) < outer_tol:
+                # Parameters that enter as squares are also level at 0 where 0 is no maximum.
+                curve, axes = np.linalg.eigh(0.5 * (hess + hess.T))
+                if curve[0] < -1e-2 * max(1.0, abs(curve[-1])) and escapes[c] < len(center[c]):
+                    escapes[c] += 1
+                    last_step[c] = 0.05 * axes[:, 0]
+                    center[c] = center[c] + last_step[c]
+                    continue
                 converged[c] = True
                 active.discard(c)
                 continue

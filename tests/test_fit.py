@@ -172,3 +172,60 @@ def test_fixed_effects_fit_matches_dense_glm(spark):
         k = (key, key) if isinstance(key, str) else (("offense" if key[0] == "o" else "defense"), key[1])
         assert abs(got[k] - val) <= 1e-6 * max(1.0, abs(val)), (k, got[k], val)
     assert len(got) == len(ref)
+
+
+def _dense_zero_inflated(rows, psi):
+    """Dense Laplace objective of the zero-inflated negative binomial; psi = (beta, sds, pz, alpha)."""
+    from math import lgamma
+
+    beta, sd, pz, alpha = psi[:2], psi[2:5], psi[5], psi[6]
+    teams, games = sorted({r[3] for r in rows}), sorted({r[1] for r in rows})
+    n = 2 * len(teams) + len(games)
+    X, Z = np.zeros((len(rows), 2)), np.zeros((len(rows), n))
+    y, v = np.array([r[5] for r in rows]), np.array([r[6] for r in rows])
+    for i, r in enumerate(rows):
+        X[i] = [1.0, float(r[2] == "offense_home")]
+        Z[i, teams.index(r[3])], Z[i, len(teams) + teams.index(r[4])] = sd[0], sd[1]
+        Z[i, 2 * len(teams) + games.index(r[1])] = sd[2]
+    r = 1 / alpha
+    known = np.array([lgamma(k + r) - lgamma(r) - lgamma(k + 1) for k in y])
+
+    def loglik(eta):
+        mu = np.exp(eta)
+        count = known + r * np.log(r / (r + mu)) + y * np.log(mu / (r + mu))
+        return np.where(y == 0, np.log(pz + (1 - pz) * np.exp(count)), np.log(1 - pz) + count)
+
+    u, h = np.zeros(n), 1e-4
+    for _ in range(60):
+        eta = X @ beta + Z @ u
+        slope = (loglik(eta + h) - loglik(eta - h)) / (2 * h)
+        curve = -(loglik(eta + h) - 2 * loglik(eta) + loglik(eta - h)) / h ** 2
+        H = Z.T @ (Z * (v * np.maximum(curve, 0))[:, None]) + np.eye(n)
+        step = np.linalg.solve(H, u - Z.T @ (v * slope))
+        u -= step
+        if np.max(np.abs(step)) < 1e-9:
+            break
+    return -2 * np.sum(v * loglik(X @ beta + Z @ u)) + u @ u + np.linalg.slogdet(H)[1]
+
+
+def test_zero_inflated_fit_reaches_the_dense_maximum(spark):
+    """Made-up scores with extra zeros and spread; and plain Poisson scores, where both limits are 0."""
+    rng = np.random.default_rng(3)
+    plain = [r for r in _synthetic(games=120)]
+    spread = [(*r[:5], 0.0 if rng.random() < 0.1 else float(rng.poisson(r[5] * rng.gamma(5, 1 / 5))), r[6]) for r in plain]
+    frame = spark.createDataFrame([("z", *r[1:]) for r in spread] + plain, "competition string, game_id string, field string,"
+                                  " team string, opponent string, gs double, weight double")
+    comps = spark.createDataFrame([("c", "defense_home"), ("z", "defense_home")], "competition string, baseline_field string")
+    fit = fit_poisson_mixed(spark, frame, comps, family="zinb")
+    assert fit.stats["z"]["converged"] and fit.stats["c"]["converged"]
+    assert fit.params["c"].extra["family"] == pytest.approx((0, 0), abs=2e-3)
+    found = fit.params["z"]
+    psi = np.array([*found.beta, *np.abs(found.sd), *found.extra["family"]])
+    assert 0.05 < psi[5] < 0.2 and 0.1 < psi[6] < 0.4
+    best = _dense_zero_inflated(spread, psi)
+    assert best == pytest.approx(fit.stats["z"]["laplace_deviance"], abs=1e-2)
+    for i, move in enumerate([0.02, 0.02, 0.03, 0.03, 0.03, 0.01, 0.02]):
+        for sign in (1, -1):
+            other = psi.copy()
+            other[i] = max(other[i] + sign * move, 1e-4) if i > 1 else other[i] + sign * move
+            assert _dense_zero_inflated(spread, other) > best - 1e-3
