@@ -17,7 +17,7 @@ from ovalrank.models.poisson_mixed import fit_poisson_mixed as fit_mixed
 from ovalrank.operators import checks, fixtures, ratings, rest
 from ovalrank.operators import results as res_ops
 from ovalrank.plans import inputs
-from ovalrank.plans.staging import stage
+from ovalrank.plans.staging import run_folder, stage
 from ovalrank.sources import international as intl
 from ovalrank.sources import league_feed as feed_src
 from ovalrank.sources.tables import Tables
@@ -441,3 +441,31 @@ def rate_zero_inflated(spark: SparkSession, base: str) -> DataFrame:
     sched = ratings.schedule_strength(inputs.all_results(spark, base), m["ratings"], m["factors"], comps)
     ranking = ratings.current_ranking(sched, ratings.latest_names(inputs.team_history(spark, base)))
     return ranking.join(m["constants"].select("competition", "pz", "alpha"), "competition", "left")
+
+
+# ---------------------------------------------------------------- odds sheets and rejected rows
+
+def read_odds_sheet(spark: SparkSession, base: str) -> DataFrame:
+    """Scores, play-off flag, odds, lines and totals of the stored odds sheets."""
+    from ovalrank.sources.odds_sheet import read_odds_lines
+
+    t = Tables(spark, base)
+    return read_odds_lines(t.odds_sheets, t.team_aliases)
+
+
+def extract_html_table(spark: SparkSession, base: str) -> DataFrame:
+    """Games of the first table of each stored schedule page."""
+    from ovalrank.sources.html_tables import schedule_games
+
+    return schedule_games(Tables(spark, base).table_pages)
+
+
+def quarantine_source_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Write every source row that a load can't read to a quarantine table, and return it."""
+    from ovalrank.sources.quarantine import quarantine_rows
+
+    t = Tables(spark, base)
+    path = run_folder(spark, "quarantine")
+    quarantine_rows(t.league_feed, t.season_files, t.odds_sheets).write.partitionBy("source").parquet(path)
+    rows = spark.read.parquet(path)
+    return rows.select("source", "source_file", "line_no", "reason", "text", "n")

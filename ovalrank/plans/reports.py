@@ -18,7 +18,7 @@ from ovalrank.operators import fixtures, ratings
 from ovalrank.operators import results as res_ops
 from ovalrank.plans import inputs
 from ovalrank.plans.staging import run_folder, stage
-from ovalrank.sources.league_feed import load_league_games
+from ovalrank.sources.league_feed import PLACEHOLDER_TEAM, canonicalize, load_league_games
 from ovalrank.sources.result_pages import scraped_kickoffs
 from ovalrank.sources.season_files import read_season_files
 from ovalrank.sources.tables import Tables
@@ -51,23 +51,27 @@ def _report_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def all_league_games(spark: SparkSession, base: str) -> DataFrame:
-    """Games of every league source in one shape: feeds, season files, scraped pages."""
+    """Games of every league source in one shape: feeds, season files, scraped pages.
+
+    Each competition has one kind of source. Repeated season lines and scraped games stay games of
+    their own. Team names are canonical; games without both teams are left out.
+    """
     t = Tables(spark, base)
     feed = load_league_games(t.league_feed, t.team_aliases).select(*GAME_SHAPE)
     files = read_season_files(t.season_files, t.team_aliases, t.competitions).select(
-        F.concat_ws("/", "competition", F.col("season").cast("string"),
-                    F.concat(F.lit("line"), F.col("line_no").cast("string"))).alias("game_id"),
+        F.concat_ws("/", "source_file", F.col("line_no").cast("string")).alias("game_id"),
         "competition", "season", "kickoff", "home_team", "away_team", "home_score", "away_score",
         F.lit(None).cast("string").alias("round_number"))
-    scraped = scraped_kickoffs(t.result_pages).select(
+    scraped = canonicalize(scraped_kickoffs(t.result_pages).select(
         F.concat_ws("/", "competition", F.col("page_id").cast("string"),
                     F.col("pos").cast("string")).alias("game_id"),
         "competition", "season", "kickoff", F.col("home").alias("home_team"),
         F.col("away").alias("away_team"), "home_score", "away_score",
-        F.col("round").alias("round_number"))
-    leagues = t.competitions.where(F.col("kind") != "international").select("competition")
-    games = feed.unionByName(files).unionByName(scraped)
-    return games.join(leagues, "competition", "left_semi")
+        F.col("round").alias("round_number")), t.team_aliases, "home_team", "away_team")
+    of = lambda games, kind: games.join(t.competitions.where(F.col("kind") == kind).select("competition"), "competition", "left_semi")
+    games = of(feed, "league").unionByName(of(files, "results")).unionByName(of(scraped, "scraped"))
+    named = lambda team: F.coalesce(~F.trim(team).isin("", PLACEHOLDER_TEAM), F.lit(False))
+    return games.where(named("home_team") & named("away_team"))
 
 
 def _ranking_and_factors(spark, results, comps, name):
@@ -84,8 +88,8 @@ def _ranking_and_factors(spark, results, comps, name):
     return fit, coefs, factors, rated, sched, [c for c in present if c not in bad]
 
 
-def rate_league_competitions(spark: SparkSession, base: str) -> DataFrame:
-    """League job end to end; returns the ranking, writes ranking and forecast CSVs."""
+def rate_leagues(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """League job end to end: ranking and forecasts of every league, also written as CSV."""
     comps = Tables(spark, base).competitions
     games = stage(spark, all_league_games(spark, base), "all_league_games")
     results = res_ops.standardize_league_results(games, comps)
@@ -105,7 +109,44 @@ def rate_league_competitions(spark: SparkSession, base: str) -> DataFrame:
         rounded(F.col("e_away"), F.col("score_scale")).alias("e_away"),
         rounded(F.col("e_d"), F.col("margin_scale")).alias("e_d"))
     write_report_csv(fc, f"{out}/forecasts", ["date", "home"])
-    return ranking
+    return ranking, forecasts
+
+
+def rate_league_competitions(spark: SparkSession, base: str) -> DataFrame:
+    """Ranking of every league after a whole run over all league sources."""
+    return rate_leagues(spark, base)[0]
+
+
+def rate_league_competitions_summary(spark: SparkSession, base: str) -> DataFrame:
+    """How many teams a whole run ranks and how many games it forecasts, for every league competition."""
+    ranking, forecasts = rate_leagues(spark, base)
+    comps = Tables(spark, base).competitions.where(F.col("kind") != "international").select("competition")
+    rows = lambda df, name: df.groupBy("competition").agg(F.count(F.lit(1)).alias(name))
+    counted = comps.join(rows(ranking, "ranking_rows"), "competition", "left").join(rows(forecasts, "forecast_rows"), "competition", "left")
+    return counted.select("competition", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("ranking_rows", "forecast_rows")])
+
+
+def competition_gates(results: DataFrame, competitions: DataFrame) -> DataFrame:
+    """(competition, result_rows, frame_rows, status): whether each competition can be rated, else the first reason why not."""
+    years = competitions.select("competition", "first_year", "last_year")
+    found = results.join(years, "competition").where("year between first_year and last_year").groupBy("competition").agg(F.count(F.lit(1)).alias("result_rows"))
+    fields = res_ops.training_frame(results, competitions).groupBy("competition", "field").agg(F.count(F.lit(1)).alias("n"), F.max("gs").alias("most"))
+    frames = (fields.join(competitions.select("competition", "baseline_field"), "competition").groupBy("competition")
+              .agg(F.sum("n").alias("frame_rows"), F.max(F.col("field") == F.col("baseline_field")).alias("baseline"), F.min("most").alias("most")))
+    rows = competitions.select("competition").join(found, "competition", "left").join(frames, "competition", "left").fillna(0, ["result_rows", "frame_rows"])
+    status = (F.when(F.col("result_rows") == 0, "no results").when(F.col("frame_rows") == 0, "outside window")
+              .when(~F.col("baseline"), "no baseline").when(F.col("most") == 0, "no points").otherwise("ready"))
+    return rows.select("competition", "result_rows", "frame_rows", status.alias("status"))
+
+
+def gate_competitions(spark: SparkSession, base: str) -> DataFrame:
+    """Every competition with its rows to fit and whether it is ready; the list is also written as CSV."""
+    comps = Tables(spark, base).competitions
+    results = res_ops.standardize_league_results(all_league_games(spark, base), comps).unionByName(
+        res_ops.international_as_results(inputs.international_results(spark, base)))
+    gates = stage(spark, competition_gates(results, comps), "competition_gates")
+    gates.coalesce(1).orderBy("competition").write.option("header", True).csv(run_folder(spark, "gate_competitions"))
+    return gates
 
 
 def rate_international_cohorts(spark: SparkSession, base: str) -> DataFrame:

@@ -41,5 +41,5 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     if "competition" in df.columns:
         writer = writer.partitionBy("competition")
     writer.parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)  # an empty table leaves no file to tell the columns
     return back.select(*df.columns)

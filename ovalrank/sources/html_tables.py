@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ovalrank.functions.parsing import to_wall_clock
+
 _TABLE = r"(?is)(<table\b.*?</table>)"
 _ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
 _CELL = r"(?is)<t[hd]\b[^>]*>(.*?)</t[hd]>"
@@ -115,3 +117,21 @@ def extract_html_table(pages: DataFrame, columns: list[str], rename: dict[str, s
     consts = [expr.alias(name) for name, expr in constants.items()]
     cells = [F.col("cells")[c].alias(rename.get(c, c)) for c in columns]
     return rows.select(*keep, "row_no", *consts, *cells)
+
+
+# Headings of the schedule pages and the columns they become. Expected points stand beside their side.
+SCHEDULE_COLUMNS = {"Day": "day", "Date": "date", "Time": "time", "Home": "home", "xG": "expected_home", "Score": "score",
+                    "xG.1": "expected_away", "Away": "away", "Attendance": "attendance", "Venue": "venue"}
+
+
+def schedule_games(pages: DataFrame) -> DataFrame:
+    """One row per game of each schedule page's first table: its cells as text, and typed date, time of day and scores.
+
+    Rows without a home team and repeated headings are dropped, as are pages without a table.
+    """
+    rows = extract_html_table(pages.select("page_id", "competition", "season", "html"), list(SCHEDULE_COLUMNS), SCHEDULE_COLUMNS,
+                              {"competition": F.col("competition"), "season": F.col("season")})
+    pair = r"^(\d+)\s*[-–]\s*(\d+)$"
+    score = lambda side: F.regexp_extract("score", pair, side).try_cast("int")
+    kickoff = F.concat_ws(" ", "date", F.coalesce("time", F.lit("00:00")))
+    return rows.select("*", to_wall_clock(kickoff, "yyyy-MM-dd HH:mm").alias("kickoff"), score(1).alias("home_score"), score(2).alias("away_score"))

@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, DecimalType, IntegerType, StringType, StructField,
+from pyspark.sql.types import (DataType, DateType, DecimalType, IntegerType, StringType, StructField,
                                StructType)
 
+from ovalrank.sources.league_feed import canonicalize
+from ovalrank.sources.season_files import field_count
+
 MONEY = DecimalType(10, 2)
 # The nine quoted series, each with opening, lowest, highest and closing values.
 SERIES = ["home_odds", "away_odds", "home_line", "away_line", "home_line_odds", "away_line_odds",
@@ -44,6 +47,44 @@ def parse_flag(text: Column) -> Column:
             .otherwise(F.raise_error(F.concat(F.lit("bad play-off flag: "), text)).cast("boolean")))
 
 
+SHEET_FIELDS = SHEET_SCHEMA.fieldNames()
+
+
+#: Fields that may hold any text.
+SHEET_TEXTS = ("home_team", "away_team", "notes")
+
+
+def sheet_texts(line: Column) -> Column:
+    """Struct of a sheet line's fields by name, as text; missing and empty ones are null."""
+    return F.from_csv(line, ", ".join(f"{name} string" for name in SHEET_FIELDS), {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+
+
+def sheet_value(text: Column, kind: DataType) -> Column:
+    """A field's value, null if its text is no such value. The play-off flag, the only checked text, is Y or N in any case."""
+    text = F.trim(text)
+    if isinstance(kind, StringType):
+        return F.when(F.upper(text) == "Y", True).when(F.upper(text) == "N", False)
+    if isinstance(kind, DateType):
+        return F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
+    return text.try_cast(kind)
+
+
+def read_odds_lines(lines: DataFrame, team_aliases: DataFrame) -> DataFrame:
+    """Typed games of stored sheet lines (source_file, line_no, line), one row per distinct line number.
+
+    ``competition`` is the file name without ``-odds.csv``, and team names are canonical. A line
+    with another number of fields, such as one cut short, is left out; an unreadable value is null
+    (``ovalrank.sources.quarantine`` lists both).
+    """
+    lines = lines.where("line_no > 1").dropDuplicates(["source_file", "line_no"])
+    text = F.regexp_replace("line", r"\r$", "")
+    lines = lines.where(field_count(text) == len(SHEET_FIELDS)).select(
+        F.regexp_replace("source_file", r"-odds\.csv$", "").alias("competition"), "source_file", "line_no", sheet_texts(text).alias("t"))
+    typed = [(F.trim(F.col("t")[f.name]) if f.name in SHEET_TEXTS else sheet_value(F.col("t")[f.name], f.dataType)).alias(f.name) for f in SHEET_SCHEMA]
+    games = lines.select("competition", "source_file", "line_no", *typed)
+    return canonicalize(games, team_aliases, "home_team", "away_team")
+
+
 def read_odds_sheet(spark: SparkSession, paths: str | list[str], date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Load result sheets (files or folders) into typed games with odds and totals.
 

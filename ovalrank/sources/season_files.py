@@ -77,6 +77,11 @@ def _kickoff() -> Column:
     return expr
 
 
+def split_fields(line: Column) -> Column:
+    """Struct of the line's fields c0, c1, ... as text, split at commas outside quotes; an empty field is null."""
+    return F.from_csv(line, _CSV_SCHEMA, _CSV_OPTIONS)
+
+
 def _split_lines(season_files: DataFrame) -> DataFrame:
     """One row per (source_file, line_no), trailing carriage return removed."""
     lines = season_files.dropDuplicates(["source_file", "line_no"])
@@ -85,7 +90,7 @@ def _split_lines(season_files: DataFrame) -> DataFrame:
         "source_file", "line_no", "layout", clean.alias("line"),
         F.regexp_extract("source_file", r"^(.*)-(\d+)\.csv$", 1).alias("competition"),
         F.regexp_extract("source_file", r"^(.*)-(\d+)\.csv$", 2).try_cast("int").alias("file_season"),
-    ).withColumn("_f", F.from_csv(F.col("line"), _CSV_SCHEMA, _CSV_OPTIONS)) \
+    ).withColumn("_f", split_fields(F.col("line"))) \
         .withColumn("_ok", field_count(F.col("line")) == _expected_width())
 
 
@@ -108,13 +113,6 @@ def parse_season_lines(season_files: DataFrame, competitions: DataFrame | None =
     )
 
 
-def quarantined_lines(season_files: DataFrame) -> DataFrame:
-    """Lines whose field count does not fit their layout, kept aside with the reason."""
-    s = _split_lines(season_files).where(~F.col("_ok"))
-    return s.select("source_file", "line_no", "layout", "line",
-                    F.lit("field_count").alias("reason"))
-
-
 def read_season_files(season_files: DataFrame, team_aliases: DataFrame,
                       competitions: DataFrame | None = None) -> DataFrame:
     """Typed games with canonical team names, one row per well-formed line."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 # The tables a data folder holds, each one Parquet file or folder named <table>.parquet.
 INPUT_TABLES = (
     "competitions", "team_aliases", "league_feed", "season_files", "result_pages",
-    "match_pages", "country_pages", "live_states", "tiers",
+    "match_pages", "country_pages", "live_states", "tiers", "table_pages", "odds_sheets",
 )
 
 
