@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Bytes of text handled at once; a longer text is handled alone.
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 1 << 20
 
 #: Buckets of the table of hashed k-gram counts.
 COUNT_BUCKETS = 1 << 22
@@ -55,7 +55,8 @@ def _power(base: np.uint64, name: str, n: int) -> np.ndarray:
 def range_hash(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each run ``codes[start:end]``; equal runs hash alike wherever they stand."""
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-    np.cumsum(codes * _power(_ODD, "up", len(codes)), out=sums[1:])
+    np.multiply(codes, _power(_ODD, "up", len(codes)), out=sums[1:])
+    np.cumsum(sums[1:], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _power(_ODD_INVERSE, "down", len(codes) + 1)[starts]
                + (ends - starts).astype(np.uint64))
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ovalrank.llm import spans
 from ovalrank.llm.fm_index import FmIndex
-from ovalrank.llm.tables import read_table, stored
+from ovalrank.llm.tables import read_table, stored, without_leftovers
 
 #: Words of an anchor.
 ANCHOR = 6
@@ -84,8 +84,9 @@ def _anchors(window: int, levels: np.ndarray):
 
 def _filter(bits: DataFrame) -> np.ndarray:
     """The rows' bits as a packed filter of fixed size, put together on the cluster."""
-    words = (bits.groupBy(F.shiftright("bit", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow())
+    with without_leftovers(bits.sparkSession):
+        words = (bits.groupBy(F.shiftright("bit", 6).alias("word"))
+                 .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow())
     out = np.zeros(FILTER_BITS // 64, dtype=np.int64)
     out[words["word"].to_numpy()] = words["bits"].to_numpy()
     return out
