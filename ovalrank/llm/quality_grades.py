@@ -167,6 +167,9 @@ def graded_documents(spark, folder: str) -> DataFrame:
         (F.col("at_least")[1] >= 0.5).alias("kept"))
 
 
-def keep_good_documents(spark, docs: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` whose text is more likely good than not."""
-    return grade_texts(docs, _model(spark, docs, folder)).where(F.col("at_least")[1] >= 0.5).select(*docs.columns)
+def keep_good_documents(spark, docs: DataFrame, folder: str, rated: DataFrame | None = None) -> DataFrame:
+    """The rows of ``docs`` whose text is more likely good than not.
+
+    The model learns from the labelled rows of ``rated``, by default ``docs`` itself.
+    """
+    return grade_texts(docs, _model(spark, docs if rated is None else rated, folder)).where(F.col("at_least")[1] >= 0.5).select(*docs.columns)
