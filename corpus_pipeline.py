@@ -26,17 +26,20 @@ from ovalrank.llm.tables import read_table, stored
 ROW = "stage_row"
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a distinct number per row, in order of id and null ids last. Numbers that are there stay."""
+def numbered(docs: DataFrame, read_once: bool = False) -> DataFrame:
+    """``docs`` with a distinct number per row, in order of id and null ids last. Numbers that are there stay.
+
+    Another run could number equal rows differently, so the table is stored unless it is ``read_once``.
+    """
     if ROW in docs.columns:
         return docs
-    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    return stored(ordered.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).withColumn(ROW, F.monotonically_increasing_id())
+    return ordered if read_once else stored(ordered, "numbered")
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely good than toxic or of poor quality."""
-    return keep_good_documents(spark, numbered(docs), folder)
+    return keep_good_documents(spark, numbered(docs, read_once=True), folder, docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
