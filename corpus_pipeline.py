@@ -18,7 +18,7 @@ from ovalrank.llm.decontamination import find_benchmark_texts
 from ovalrank.llm.jaccard_join import link_similar_texts
 from ovalrank.llm.quality_grades import keep_good_documents
 from ovalrank.llm.sentence_pieces import encode_and_decode
-from ovalrank.llm.substring_dedup import remove_repeated_passages
+from ovalrank.llm.substring_dedup import cut_repeated_passages
 from ovalrank.llm.tables import read_table, stored
 
 
@@ -56,10 +56,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages of earlier ones; those left without a word go."""
     docs = numbered(docs)
-    left = remove_repeated_passages(docs, ROW).where("n_removed = 0 or n_removed < n_words")
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept"))
-    changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
-    return docs.join(left, ROW).select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    left = cut_repeated_passages(docs, ROW).where("n_removed = 0 or n_removed < n_words")
+    changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
+    return left.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

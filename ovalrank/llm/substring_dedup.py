@@ -19,8 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ovalrank.llm import spans
 from ovalrank.llm.fm_index import FmIndex
@@ -140,8 +142,11 @@ def _search_shard(window: int):
     return run
 
 
-def _keep_words(window: int):
-    """Text left after removals. ``spans`` holds (place of a window, removed) pairs of the text."""
+def _keep_words(window: int, in_place: bool):
+    """Text left after removing the windows whose first words are listed beside each text.
+
+    ``in_place`` leaves the other texts as they are and passes the column ``row`` on.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in spans.slabs(batches, 1):
             words = spans.Words(batch.column(1))
@@ -159,23 +164,16 @@ def _keep_words(window: int):
                 texts.append(b" ".join([data[x:y] for x, y in zip(words.starts[at].tolist(), words.ends[at].tolist())]))
             left = np.concatenate([[0], np.cumsum(kept)])
             n, removed = np.diff(words.first), np.diff(words.first) - (left[words.first[1:]] - left[words.first[:-1]])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n), pa.array(removed), pa.array(texts, pa.binary()).cast(pa.string())],
-                ["id", "n_words", "n_removed", "kept"])
+            texts = pa.array(texts, pa.binary()).cast(pa.string())
+            if in_place:
+                texts = pc.if_else(pa.array(removed > 0), texts, batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(removed), texts, *batch.columns[3:]],
+                                             ["id", "n_words", "n_removed", "kept", "row"][:len(batch.columns) + 1])
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13) -> DataFrame:
-    """(id, n_words, n_removed, kept) for every row; ``kept`` has the words left, joined by blanks.
-
-    A word goes if it lies in a window of ``window`` words whose sequence also starts in a
-    document with a smaller id. Windows are judged on the input, so the first document
-    keeps all of its words. Words are compared as they are, whatever white space is between.
-
-    Null, empty and blank texts have no words, and texts shorter than a window lose none.
-    Ids are distinct integers. Other columns are ignored. An empty table gives an empty result.
-    """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+def _repeats(texts: DataFrame, window: int) -> DataFrame:
+    """(id, places) of texts that lose words: where the windows start that an earlier text has, too."""
     levels = spans.rarity_order(spans.gram_counts(texts.select("text"), min(ANCHOR, window), spans.EXACT_CODES))
     anchors = texts.mapInArrow(_anchors(window, levels), "anchor long, bit long, id long")
     several = anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.first("bit").alias("bit")).where("a < b")
@@ -190,13 +188,39 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                .applyInArrow(_search_shard(window), "key long, earliest array<long>"))
 
     places = texts.mapInArrow(_repeatable(window, levels, packed, False), "key long, id long, place long")
-    removed = (places.join(answers, "key").select("id", "place", F.posexplode("earliest").alias("step", "first_id"))
-               .where("first_id < id").groupBy("id").agg(F.collect_list((F.col("place") + F.col("step"))).alias("places")))
-    kept = texts.join(removed, "id", "left").select("id", "text", "places").mapInArrow(
-        _keep_words(window), "id long, n_words long, n_removed long, kept string")
+    return (places.join(answers, "key").select("id", "place", F.posexplode("earliest").alias("step", "first_id"))
+            .where("first_id < id").groupBy("id").agg(F.collect_list((F.col("place") + F.col("step"))).alias("places")))
+
+
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13) -> DataFrame:
+    """(id, n_words, n_removed, kept) for every row; ``kept`` has the words left, joined by blanks.
+
+    A word goes if it lies in a window of ``window`` words whose sequence also starts in a
+    document with a smaller id. Windows are judged on the input, so the first document
+    keeps all of its words. Words are compared as they are, whatever white space is between.
+
+    Null, empty and blank texts have no words, and texts shorter than a window lose none.
+    Ids are distinct integers. Other columns are ignored. An empty table gives an empty result.
+    """
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    kept = texts.join(_repeats(texts, window), "id", "left").select("id", "text", "places").mapInArrow(
+        _keep_words(window, False), "id long, n_words long, n_removed long, kept string")
     return kept.withColumnRenamed("id", id_col)
 
 
+def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13) -> DataFrame:
+    """Rows of ``docs`` as (n_words, n_removed, kept, row), where ``row`` holds all columns but the text.
+
+    The same words go as in :func:`remove_repeated_passages`, but a text that loses none is
+    ``kept`` as it is, white space and null included. Each text is shuffled once.
+    """
+    row = F.struct(*[F.col(c) for c in docs.columns if c != text_col])
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), row.alias("row"))
+    joined = texts.join(_repeats(texts.select("id", "text"), window), "id", "left").select("id", "text", "places", "row")
+    schema = StructType.fromDDL("id long, n_words long, n_removed long, kept string").add(joined.schema["row"])
+    return joined.mapInArrow(_keep_words(window, True), schema).drop("id")
+
+
 def repeated_passages_removed(spark, folder: str) -> DataFrame:
     """Words of each text of ``documents`` left after removing passages of earlier documents."""
     return remove_repeated_passages(read_table(spark, folder, "documents")).select(
