@@ -7,11 +7,15 @@ mirror is one ``inline`` of a two-element array, so each game is scanned once.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovalrank.sources.league_feed import PLACEHOLDER_TEAM
 
+logger = logging.getLogger(__name__)
+
 RESULT_COLUMNS = [
     "competition", "game_id", "field", "year", "game_date", "team", "opponent",
     "team_score", "opponent_score",
@@ -238,6 +242,17 @@ def frame_problems(frame: DataFrame, competitions: DataFrame) -> DataFrame:
     ).where(F.col("problem").isNotNull())
 
 
+def usable_frame(frame: DataFrame, competitions: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Rows of the competitions that can be fitted, and the problem of each one that fails.
+
+    A failed competition is logged by name and stops none of the others.
+    """
+    failed = {r["competition"]: r["problem"] for r in frame_problems(frame, competitions).dropna(subset="competition").collect()}
+    for name, problem in sorted(failed.items()):
+        logger.warning("competition %s can't be fitted: %s", name, problem)
+    return (frame.where(~F.col("competition").isin(*failed)) if failed else frame), failed
+
+
 def parameter_levels(frame: DataFrame) -> DataFrame:
     """Distinct levels of each model term per competition.
 

@@ -37,20 +37,27 @@ MAX_MARGIN = 60
 _MODELS: dict = {}
 
 
+#: Tables from which the models are fitted.
+MODEL_TABLES = ("competitions", "team_aliases", "league_feed", "match_pages", "country_pages", "tiers")
+
+
 def _key(spark: SparkSession, base: str, kind: str):
-    return (spark.sparkContext.applicationId, base.rstrip("/"), kind)
+    """Session, folder and state of its files: a model is fitted anew once a table has changed."""
+    folder = base.rstrip("/")
+    files = spark.read.format("binaryFile").load([f"{folder}/{name}.parquet" for name in MODEL_TABLES])
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+    return (spark.sparkContext.applicationId, folder, tuple(state), kind)
 
 
 def poisson_model(spark: SparkSession, base: str) -> dict:
-    """Fit the Poisson mixed model for every competition once per session and folder."""
+    """Fit the Poisson mixed model for every competition once per session and state of the tables."""
     key = _key(spark, base, "poisson")
     if key in _MODELS:
         return _MODELS[key]
     t = Tables(spark, base)
     comps = t.competitions
     frame = stage(spark, inputs.frame(spark, base), "frame")
-    bad = [r["competition"] for r in res_ops.frame_problems(frame, comps).collect()]
-    usable = frame.where(~F.col("competition").isin(bad)) if bad else frame
+    usable, failed = res_ops.usable_frame(frame, comps)
     fit = fit_mixed(spark, usable, comps)
     coefs = stage(spark, fit.coefficients(), "coefficients")
     levels = res_ops.parameter_levels(frame)
@@ -59,7 +66,7 @@ def poisson_model(spark: SparkSession, base: str) -> dict:
     constants = ratings.model_constants(factors, coefs)
     model = {"frame": frame, "fit": fit, "coefs": coefs, "levels": levels,
              "factors": factors, "ratings": rated, "constants": constants,
-             "excluded": bad}
+             "excluded": list(failed)}
     _MODELS[key] = model
     return model
 
@@ -121,7 +128,9 @@ def standardize_international_results(spark: SparkSession, base: str) -> DataFra
 
 
 def training_frame(spark: SparkSession, base: str) -> DataFrame:
-    return inputs.frame(spark, base)
+    """The frame of every competition that can be fitted; the others fail by name in the log."""
+    frame = stage(spark, inputs.frame(spark, base), "frame")
+    return res_ops.usable_frame(frame, Tables(spark, base).competitions)[0]
 
 
 def parameter_levels(spark: SparkSession, base: str) -> DataFrame:
@@ -156,9 +165,10 @@ def team_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def schedule_strength(spark: SparkSession, base: str) -> DataFrame:
+    """Schedule factors of every rated team, also stored with a folder per competition."""
     m = poisson_model(spark, base)
-    return ratings.schedule_strength(inputs.all_results(spark, base), m["ratings"], m["factors"],
-                                     Tables(spark, base).competitions)
+    return stage(spark, ratings.schedule_strength(inputs.all_results(spark, base), m["ratings"], m["factors"],
+                                                  Tables(spark, base).competitions), "schedule_factors")
 
 
 def current_ranking(spark: SparkSession, base: str) -> DataFrame:
@@ -311,13 +321,10 @@ def parse_scraped_kickoffs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_results_and_fixtures(spark: SparkSession, base: str) -> DataFrame:
-    from ovalrank.sources.result_pages import merge_results_and_fixtures as merge
-    from ovalrank.sources.result_pages import scraped_kickoffs
+    """Scraped results and fixtures by kick-off, also written as a CSV per competition."""
+    from ovalrank.plans.reports import write_merged_games
 
-    rows = scraped_kickoffs(Tables(spark, base).result_pages)
-    both = rows.where(F.col("page_kind") == "results").unionByName(
-        rows.where(F.col("page_kind") != "results"))
-    return merge(both)
+    return write_merged_games(Tables(spark, base).result_pages, run_folder(spark, "merged_games"))
 
 
 def fit_poisson_fixed(spark: SparkSession, base: str) -> DataFrame:

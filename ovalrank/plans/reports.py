@@ -19,7 +19,7 @@ from ovalrank.operators import results as res_ops
 from ovalrank.plans import inputs
 from ovalrank.plans.staging import run_folder, stage
 from ovalrank.sources.league_feed import PLACEHOLDER_TEAM, canonicalize, load_league_games
-from ovalrank.sources.result_pages import scraped_kickoffs
+from ovalrank.sources.result_pages import merge_results_and_fixtures, scraped_kickoffs
 from ovalrank.sources.season_files import read_season_files
 from ovalrank.sources.tables import Tables
 
@@ -44,6 +44,13 @@ def write_report_csv(df: DataFrame, path: str, order: list[str]) -> None:
      .write.mode("overwrite").partitionBy("competition").option("header", True).csv(path))
 
 
+def write_merged_games(result_pages: DataFrame, path: str) -> DataFrame:
+    """Games of scraped result and fixture pages in order of kick-off, written as header CSVs per competition."""
+    games = stage(result_pages.sparkSession, merge_results_and_fixtures(scraped_kickoffs(result_pages)), "merged_games")
+    write_report_csv(games, path, ["seq"])
+    return games
+
+
 def _report_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
     back = spark.read.option("header", True).csv(path)
     return back.groupBy("competition").agg(F.count(F.lit(1)).alias("rows")) \

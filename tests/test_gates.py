@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from ovalrank.operators.results import RESULT_COLUMNS
+from ovalrank.operators.results import RESULT_COLUMNS, usable_frame
 from ovalrank.plans.maintenance import replace_stage_table
 from ovalrank.plans.reports import competition_gates
 
@@ -34,3 +34,13 @@ def test_an_empty_copy_empties_only_its_competition(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(path).select("competition", "n").collect()] == [("b", 2)]
     replace_stage_table(rows.where("n = 1"), path, ["a", "b"])
     assert [tuple(r) for r in spark.read.parquet(path).select("competition", "n").collect()] == [("a", 1)]
+
+
+def test_a_failed_competition_is_named_and_stops_no_other(spark, caplog):
+    frame = spark.createDataFrame([("good", 3.0, 1.0), ("good", 0.0, 4.0), ("endless", float("inf"), 1.0), ("endless", 2.0, 1.0),
+                                   ("unweighted", 1.0, None)], "competition string, gs double, weight double")
+    comps = spark.createDataFrame([("good",), ("endless",), ("unweighted",), ("without games",), (None,)], "competition string")
+    usable, failed = usable_frame(frame, comps)
+    assert failed == {"endless": "non_finite_gs", "unweighted": "non_finite_weight", "without games": "empty_frame"}
+    assert [tuple(r) for r in usable.orderBy("gs").collect()] == [("good", 0.0, 4.0), ("good", 3.0, 1.0)]
+    assert all(name in caplog.text for name in failed)
