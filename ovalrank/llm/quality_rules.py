@@ -68,12 +68,13 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.filter(F.split(text, _BLANK), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    kept = [c for c in docs.columns if c not in ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")]
-    out = docs.select(*[F.col(f"`{c}`") for c in kept], words.alias("_words"), lines.alias("_lines"),
+    measured = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+    given = {f"given_{i}": c for i, c in enumerate(docs.columns) if c.lower() not in measured}  # no clash with the columns made below
+    out = docs.select(*[F.col(f"`{c}`").alias(name) for name, c in given.items()], words.alias("_words"), lines.alias("_lines"),
                       F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"))
     measures = ["n_symbols", F.size("_words").cast("long").alias("n_words"), F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
                 F.size("_lines").cast("long").alias("n_lines"), (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines")]
-    kept = [F.col(f"`{c}`") for c in kept]
+    kept = list(given)
     out = out.select(*kept, *measures, F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"))
     names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines"]
     runs = F.transform(F.slice("_hashes", 1, F.greatest(F.size("_hashes") - 2, F.lit(0))),
@@ -83,7 +84,7 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     twice = F.filter("_ordered", lambda x, i: (F.get("_ordered", i - 1)["h"] == x["h"]) | (F.get("_ordered", i + 1)["h"] == x["h"]))
     out = out.select(*kept, *names, F.sort_array(F.transform(twice, lambda x: x["i"])).alias("_places"))
     gaps = F.transform("_places", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("_places", i + 1) - p, F.lit(3))))
-    return out.select(*kept, *names, F.aggregate(gaps, F.lit(0), lambda a, b: a + b).cast("long").alias("n_repeat_words"))
+    return out.select(*[F.col(name).alias(c) for name, c in given.items()], *names, F.aggregate(gaps, F.lit(0), lambda a, b: a + b).cast("long").alias("n_repeat_words"))
 
 
 #: What is judged besides length and repetition, as SQL conditions that reject.

@@ -36,3 +36,12 @@ def test_cascade_equals_all_rules(spark):
     got = {r.id for r in rows.where(passes_rules(rows, rules, 50)).collect()}
     assert got == {i for i in range(401) if not (i % 9 and i % 7 == 3) and not (i % 9 == 0 and i < 100)}
     assert rows.limit(0).where(passes_rules(rows.limit(0), rules)).count() == 0
+
+
+def test_columns_named_like_steps_and_measures(spark):
+    rows = [(1, "a b c a b c", 7, 8, 9, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, runs int, _words int, N_WORDS int, `dotted.name` string")
+    got = text_measures(docs)
+    assert got.columns[:5] == ["doc_id", "text", "runs", "_words", "dotted.name"]
+    row = got.first()
+    assert (row["runs"], row["_words"], row["dotted.name"], row["n_words"], row["n_repeat_words"]) == (7, 8, "x", 6, 6)
