@@ -161,3 +161,10 @@ def current_ranking(schedule: DataFrame, names: DataFrame | None = None) -> Data
                    F.log("schedule_strength").alias("sos"))
     return out.withColumn("rk", F.row_number().over(w).cast("int")).select(
         "competition", "rk", "team", "str", "ofs", "dfs", "sos")
+
+
+def named_ranking(schedule: DataFrame, names: DataFrame, competitions: DataFrame) -> DataFrame:
+    """``current_ranking`` of all competitions; only international teams, whose keys are ids, take their names from ``names``."""
+    abroad = competitions.where(F.col("kind") == "international").select("competition")
+    return (current_ranking(schedule.join(abroad, "competition", "left_semi"), names)
+            .unionByName(current_ranking(schedule.join(abroad, "competition", "left_anti"))))

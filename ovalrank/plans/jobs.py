@@ -173,7 +173,7 @@ def schedule_strength(spark: SparkSession, base: str) -> DataFrame:
 
 def current_ranking(spark: SparkSession, base: str) -> DataFrame:
     names = ratings.latest_names(inputs.team_history(spark, base))
-    return ratings.current_ranking(schedule_strength(spark, base), names)
+    return ratings.named_ranking(schedule_strength(spark, base), names, Tables(spark, base).competitions)
 
 
 def label_teams(spark: SparkSession, base: str) -> DataFrame:
@@ -446,7 +446,8 @@ def rate_zero_inflated(spark: SparkSession, base: str) -> DataFrame:
     m = zinb_model(spark, base)
     comps = Tables(spark, base).competitions
     sched = ratings.schedule_strength(inputs.all_results(spark, base), m["ratings"], m["factors"], comps)
-    ranking = ratings.current_ranking(sched, ratings.latest_names(inputs.team_history(spark, base)))
+    ranking = ratings.named_ranking(sched, ratings.latest_names(inputs.team_history(spark, base)),
+                                    Tables(spark, base).competitions)
     return ranking.join(m["constants"].select("competition", "pz", "alpha"), "competition", "left")
 
 
