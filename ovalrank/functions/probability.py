@@ -1,13 +1,8 @@
 """Outcome probabilities of two independent scores, as Spark column expressions.
 
-For Poisson scores the win, lose and tie probabilities come from one ``aggregate``
-fold over the values of the second score, so they stay inside the JVM. Spark has no
-``lgamma``; :func:`lgamma` builds it from the Stirling series after shifting the
-argument up by eight, accurate to about 1e-13 for positive arguments.
-
-The margin distribution of two negative binomial scores needs a discrete
-correlation of two probability vectors per match, which is written with NumPy in an
-Arrow-batched pandas UDF.
+Both the win, lose and tie probabilities of Poisson scores and the margin distribution
+of negative binomial scores combine two probability vectors per match. They are written
+with NumPy in Arrow-batched pandas UDFs, which work on many matches at once.
 """
 
 from __future__ import annotations
@@ -18,73 +13,65 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-_HALF_LOG_2PI = 0.5 * math.log(2.0 * math.pi)
-_SHIFT = 8
+# Probabilities in one array of a call; bounds its memory.
+BLOCK_SIZE = 500_000
 
 
-def lgamma(x: Column) -> Column:
-    """log Gamma(x) for x > 0 (Stirling series at x + 8, then the recurrence back)."""
-    z = x + F.lit(float(_SHIFT))
-    inv = F.lit(1.0) / z
-    inv2 = inv * inv
-    series = inv * (F.lit(1 / 12) - inv2 * (F.lit(1 / 360) - inv2 * (
-        F.lit(1 / 1260) - inv2 * (F.lit(1 / 1680) - inv2 * F.lit(1 / 1188)))))
-    stirling = (z - 0.5) * F.log(z) - z + F.lit(_HALF_LOG_2PI) + series
-    prod = x
-    for i in range(1, _SHIFT):
-        prod = prod * (x + F.lit(float(i)))
-    return stirling - F.log(prod)
+def _series_end(mu: np.ndarray) -> np.ndarray:
+    """Last value of a Poisson score worth summing: tail beyond it is below 1e-16."""
+    return np.ceil(mu + 12.0 * np.sqrt(mu) + 30.0).astype(np.int64)
 
 
-def poisson_pmf(mu: Column, k: Column) -> Column:
-    """P(K = k) for K ~ Poisson(mu); 0 for negative k; a point mass at 0 when mu = 0."""
-    kd = k.cast("double")
-    dens = F.exp(kd * F.log(mu) - mu - lgamma(kd + 1.0))
-    return (F.when(k < 0, F.lit(0.0))
-            .when(mu <= 0, F.when(k == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-            .otherwise(dens))
+def _poisson_pmf(mu: np.ndarray, n: int) -> np.ndarray:
+    """P(K = k) for k = 0..n-1, a row per mean; a point mass at 0 when the mean is 0."""
+    k = np.arange(n)
+    log_factorial = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, n)))])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        dens = np.exp(k * np.log(mu)[:, None] - mu[:, None] - log_factorial)
+    return np.where(mu[:, None] > 0, dens, k == 0)
 
 
-def _series_end(mu: Column) -> Column:
-    """Last value of a Poisson score worth summing: tail beyond it is below 1e-16."""
-    return F.ceil(mu + F.lit(12.0) * F.sqrt(mu) + F.lit(30.0)).cast("int")
+def outcomes(mu1: np.ndarray, mu2: np.ndarray, lead: np.ndarray) -> np.ndarray:
+    """Win, lose and tie probability of each match, from its finite means and lead.
+
+    They sum P(Y = n) times the chance that X lies above, below or at n - lead.
+    """
+    out = np.zeros((len(mu1), 3))
+    mu1, mu2 = np.maximum(mu1, 0.0), np.maximum(mu2, 0.0)
+    # Matches with series of like length share a block.
+    ends = 1 << np.ceil(np.log2(_series_end(np.maximum(mu1, mu2)) + 1)).astype(np.int64)
+    blocks = [at[lo:lo + max(1, BLOCK_SIZE // end)] for end in np.unique(ends) for at in [np.flatnonzero(ends == end)]
+              for lo in range(0, len(at), max(1, BLOCK_SIZE // end))]
+    for at in blocks:
+        n = int(ends[at[0]])
+        px, py = _poisson_pmf(mu1[at], n), _poisson_pmf(mu2[at], n)
+        # Column 0 stands for values below 0, the last one for those beyond the series.
+        edge = np.zeros((len(at), 1))
+        px = np.hstack([edge, px, edge])
+        upto = np.minimum(np.cumsum(px, axis=1), 1.0)
+        upto[:, -1] = 1.0
+        x = np.clip(np.arange(n)[None, :] - lead[at, None] + 1, 0, n + 1)
+        tie, most = np.take_along_axis(px, x, 1), np.take_along_axis(upto, x, 1)
+        out[at] = np.column_stack([(py * (1.0 - most)).sum(1), (py * (most - tie)).sum(1), (py * tie).sum(1)])
+    return np.clip(out, 0.0, 1.0)
+
+
+@F.pandas_udf(StructType().add("win", DoubleType()).add("lose", DoubleType()).add("tie", DoubleType()))
+def _outcomes(mu1: pd.Series, mu2: pd.Series, lead: pd.Series) -> pd.DataFrame:
+    known = (np.isfinite(mu1.to_numpy(float)) & np.isfinite(mu2.to_numpy(float)) & lead.notna().to_numpy())
+    out = np.zeros((len(mu1), 3))
+    out[known] = outcomes(mu1[known].to_numpy(float), mu2[known].to_numpy(float), lead[known].to_numpy(np.int64))
+    return pd.DataFrame(out, columns=["win", "lose", "tie"])
 
 
 def skellam_outcomes(mu1: Column, mu2: Column, lead: Column | None = None) -> Column:
     """Struct(win, lose, tie) for D = X - Y + lead, X ~ Poisson(mu1), Y ~ Poisson(mu2).
 
-    win = P(D >= 1), lose = P(D <= -1), tie = P(D = 0). The fold runs over the
-    values n of Y, carrying S = P(X >= n + 1 - lead), so each step is O(1):
-    win += P(Y=n) S, tie += P(Y=n) P(X=n-lead), lose takes the rest of P(Y=n).
+    win = P(D >= 1), lose = P(D <= -1), tie = P(D = 0); all are 0 where a mean or the lead is unknown.
     """
-    up = lead if lead is not None else F.lit(0)
-    t = F.lit(1) - up
-    # P(X >= t): one minus the mass below t (nothing to subtract when t <= 0).
-    below = F.aggregate(
-        F.sequence(F.lit(0), F.greatest(t - 1, F.lit(0))), F.lit(0.0),
-        lambda acc, i: acc + F.when(i <= t - 1, poisson_pmf(mu1, i)).otherwise(F.lit(0.0)))
-    s0 = F.when(t <= 0, F.lit(1.0)).otherwise(F.lit(1.0) - below)
-    init = F.struct(F.lit(0.0).alias("win"), F.lit(0.0).alias("tie"),
-                    F.lit(0.0).alias("lose"), s0.alias("s"))
-
-    def step(acc, n):
-        py = poisson_pmf(mu2, n)
-        px_eq = poisson_pmf(mu1, n - up)
-        return F.struct(
-            (acc["win"] + py * acc["s"]).alias("win"),
-            (acc["tie"] + py * px_eq).alias("tie"),
-            (acc["lose"] + py * (F.lit(1.0) - acc["s"] - px_eq)).alias("lose"),
-            (acc["s"] - poisson_pmf(mu1, n + t)).alias("s"),
-        )
-
-    folded = F.aggregate(F.sequence(F.lit(0), _series_end(mu2)), init, step)
-    def clamp(c: Column) -> Column:
-        return F.least(F.lit(1.0), F.greatest(F.lit(0.0), c))
-
-    return F.struct(clamp(folded["win"]).alias("win"), clamp(folded["lose"]).alias("lose"),
-                    clamp(folded["tie"]).alias("tie"))
+    return _outcomes(mu1.cast("double"), mu2.cast("double"), (lead if lead is not None else F.lit(0)).cast("int"))
 
 
 def _nb_pmf(size: float, mean: float, n: int) -> np.ndarray:

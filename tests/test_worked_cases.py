@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ovalrank.functions.parsing import parse_score_pair
-from ovalrank.functions.probability import margin_probabilities, skellam_outcomes
+from ovalrank.functions.probability import margin_probabilities, outcomes, skellam_outcomes
 from ovalrank.operators import fixtures, ratings, rest
 from ovalrank.operators.results import standardize_league_results
 from ovalrank.sources.international import build_team_history
@@ -169,3 +171,20 @@ def test_unknown_minute_has_no_probabilities(spark):
     unknown, over = sorted(in_game_probabilities(states).collect())
     assert (unknown.ft, unknown.win, unknown.lose, unknown.tie) == (None, None, None, None)
     assert (over.ft, over.win, over.lose, over.tie) == (0.0, 1.0, 0.0, 0.0)
+
+
+def test_outcomes_of_many_matches_at_once():
+    """Small and large means and leads in one call agree with the double sum over both scores."""
+    cases = [(0.0, 0.0, 0), (0.0, 3.0, 2), (24.5, 19.0, -7), (3.0, 0.0, -40), (900.0, 870.0, 5), (1.5, 60.0, 70)]
+    mu1, mu2, lead = (np.array(x) for x in zip(*cases))
+    found = outcomes(mu1, mu2, lead)
+
+    def pmf(mu):
+        return [math.exp(k * math.log(mu) - mu - math.lgamma(k + 1)) if mu else float(k == 0) for k in range(1400)]
+
+    for row, (a, b, up) in zip(found, cases):
+        joint = np.outer(pmf(a), pmf(b))
+        d = np.arange(1400)[:, None] - np.arange(1400)[None, :] + up
+        assert row == pytest.approx([joint[d > 0].sum(), joint[d < 0].sum(), joint[d == 0].sum()], abs=1e-11)
+    many = outcomes(np.full(100_000, 25.0), np.full(100_000, 21.0), np.arange(100_000) % 40)
+    assert many.sum(axis=1) == pytest.approx(1.0)
