@@ -229,3 +229,28 @@ def test_zero_inflated_fit_reaches_the_dense_maximum(spark):
             other = psi.copy()
             other[i] = max(other[i] + sign * move, 1e-4) if i > 1 else other[i] + sign * move
             assert _dense_zero_inflated(spread, other) > best - 1e-3
+
+
+def test_a_pass_sums_games_of_the_same_sides(spark):
+    """What a pass hands on follows the pairs of teams, not the games; games may have any number of rows."""
+    from ovalrank.models.engine import Candidate, PassRunner, build_games, design_sums
+    from ovalrank.models.poisson_mixed import build_designs
+
+    rows = _synthetic(teams=4, games=900)
+    rows = [r for i, r in enumerate(rows) if i % 50] + [("c", "g7", "offense_home", "T0", "T3", 9.0, 1.0)]
+    frame = spark.createDataFrame(rows, "competition string, game_id string, field string, team string, opponent string,"
+                                        " gs double, weight double")
+    comps = spark.createDataFrame([("c", "defense_home")], "competition string, baseline_field string")
+    designs = build_designs(frame, comps, [])
+    games = build_games(frame, designs, [], spark, 4000)
+    beta, sd = np.array([3.0, 0.1]), np.array([0.2, 0.3, 0.25])
+    runner = PassRunner(spark, games, designs, True, 1000)
+    at = Candidate(beta, sd, np.zeros(4), np.zeros(4))
+    for _ in range(12):
+        found = runner.run({"c": [at]})["c", 0]
+        at.uo, at.ud = at.uo - found.step[:4], at.ud - found.step[4:]
+    assert found.dev == pytest.approx(_dense_laplace(rows, beta, sd), abs=1e-6)
+    state = runner._state({"c": [at]})["c"]
+    packed = games.toPandas()
+    widths = {r.width: design_sums(r, state, slice(0, 1))[0].shape[2] for r in packed.itertuples()}
+    assert widths[2] <= 12 and set(widths) >= {1, 2, 3}
