@@ -254,3 +254,27 @@ def test_a_pass_sums_games_of_the_same_sides(spark):
     packed = games.toPandas()
     widths = {r.width: design_sums(r, state, slice(0, 1))[0].shape[2] for r in packed.itertuples()}
     assert widths[2] <= 12 and set(widths) >= {1, 2, 3}
+
+
+def test_fixed_effects_fit_works_over_pairs_of_teams(spark, monkeypatch):
+    """Ten times the games between the same teams leave the fit with as many rows as before, and the same estimates."""
+    from ovalrank.models import poisson_mixed
+
+    seen, build = [], poisson_mixed.build_games
+
+    def counted(frame, *args):
+        seen.append(frame.count())
+        return build(frame, *args)
+
+    monkeypatch.setattr(poisson_mixed, "build_games", counted)
+    rows = _synthetic(seed=5, teams=5)
+    more = [(r[0], f"{r[1]}-{i}", *r[2:]) for r in rows for i in range(10)]
+    comps = spark.createDataFrame([("c", "defense_home")], "competition string, baseline_field string")
+    found = []
+    for part in (rows, more):
+        frame = spark.createDataFrame(part, "competition string, game_id string, field string, team string, opponent string,"
+                                            " gs double, weight double")
+        table, _ = poisson_mixed.fit_poisson_fixed(spark, frame, comps)
+        found.append({(r.factor, r.level): r.estimate for r in table.collect()})
+    assert seen[0] == seen[1] <= 40
+    assert found[0] == pytest.approx(found[1], abs=1e-8) and len(found[0]) == 10
