@@ -50,11 +50,11 @@ def outcomes(mu1: np.ndarray, mu2: np.ndarray, lead: np.ndarray) -> np.ndarray:
         # Column 0 stands for values below 0, the last one for those beyond the series.
         edge = np.zeros((len(at), 1))
         px = np.hstack([edge, px, edge])
-        upto = np.minimum(np.cumsum(px, axis=1), 1.0)
-        upto[:, -1] = 1.0
+        # Each tail is summed from its far end, so that small chances keep their digits.
+        below = np.hstack([edge, np.cumsum(px, axis=1)[:, :-1]])
+        above = np.hstack([np.cumsum(px[:, ::-1], axis=1)[:, ::-1][:, 1:], edge])
         x = np.clip(np.arange(n)[None, :] - lead[at, None] + 1, 0, n + 1)
-        tie, most = np.take_along_axis(px, x, 1), np.take_along_axis(upto, x, 1)
-        out[at] = np.column_stack([(py * (1.0 - most)).sum(1), (py * (most - tie)).sum(1), (py * tie).sum(1)])
+        out[at] = np.column_stack([(py * np.take_along_axis(t, x, 1)).sum(axis=1) for t in (above, below, px)])
     return np.clip(out, 0.0, 1.0)
 
 
