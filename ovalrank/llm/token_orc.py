@@ -6,6 +6,7 @@ Bloom filter of them. Readers take stripes in parallel and skip those without a
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 
@@ -19,45 +20,69 @@ from ovalrank.llm.tables import read_table, stored
 from ovalrank.plans.staging import run_folder
 
 #: Words that a Python worker remembers with their ids.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 
 #: First bytes of characters that may be white space beyond ASCII.
 _WIDE_BLANK = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
+#: True for ASCII letters and digits.
+_WORD_BYTE = np.array([chr(i).isalnum() and i < 0x80 for i in range(256)])
 
-def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+
+def _pieces(data: np.ndarray, offsets: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """Starts of pieces that a byte-level tokenizer encodes alike on their own and within the text.
 
     Its split pattern joins a blank with the word after it, so it never runs across the
-    place before the last blank between two words.
+    place before the last blank between two words. Nor does it join a letter or digit with one of
+    ``marks`` after it, or a single line feed with what stands around it. So words
+    are pieces of their own, which repeat far more often than words with their marks.
     """
     begins = np.zeros(len(data), dtype=bool)
-    begins[:-1] = (data[:-1] == 0x20) & spans.NOT_BLANK[data[1:]] & (data[1:] > 0x20) & ~_WIDE_BLANK[data[1:]]
+    follows = spans.NOT_BLANK[data[1:]] & (data[1:] > 0x20) & ~_WIDE_BLANK[data[1:]]
+    begins[:-1] = (data[:-1] == 0x20) & follows
+    at = 1 + np.flatnonzero(marks[data[1:]])
+    last, lead = data[at - 1], data[np.maximum(at - 2, 0)]
+    begins[at[_WORD_BYTE[last] | (lead == 0xC3) & (last >= 0x80) & (last != 0x97) & (last != 0xB7)]] = True
+    if marks[0x0A]:
+        feeds = 1 + np.flatnonzero((data[1:-1] == 0x0A) & follows[1:])
+        feeds = feeds[(data[feeds - 1] > 0x20) & (data[feeds - 1] < 0x7F)]
+        begins[feeds] = begins[feeds + 1] = True
     begins[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(begins)
 
 
+def _marks(tokenizer_json: str) -> np.ndarray:
+    """Which bytes are punctuation or a line feed that no added token of the tokenizer holds, as these are found before the text is split."""
+    added = "".join(token["content"] for token in json.loads(tokenizer_json).get("added_tokens", []))
+    return np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n" if c not in added])
+
+
 def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, ids) of whole texts by a byte-level tokenizer file, each with ``end_id``; null counts as empty.
 
     Rows keep their order and partitions. ``tokenizer_json`` is the file's content.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    # A worker process keeps the value from task to task, and with it the tokenizer and the words it has met.
+    shared, marks = docs.sparkSession.sparkContext.broadcast({"json": tokenizer_json}), _marks(tokenizer_json)
 
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer, known = Tokenizer.from_str(shared.value), {}
+        kept = shared.value
+        if "tokenizer" not in kept:
+            kept |= {"tokenizer": Tokenizer.from_str(kept["json"]), "known": {}}
+        tokenizer, known = kept["tokenizer"], kept["known"]
         for batch in spans.slabs(batches, 1, 12 << 20):
             data, offsets = spans.text_bytes(batch.column(1))
-            starts = _pieces(data, offsets)
+            starts = _pieces(data, offsets, marks)
             coded = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int64)),
                                                      pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
             words = coded.dictionary.to_pylist()
             new = [w for w in words if w not in known]
             if len(known) + len(new) > REMEMBERED:
-                known, new = {}, words
+                # Words that came back are likely to come again.
+                known = kept["known"] = {w: known[w] for w in words if w in known}
             for at in range(0, len(new), 20_000):
                 part = new[at:at + 20_000]
                 known.update(zip(part, [np.array(e.ids, dtype=np.int32).tobytes() for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]))

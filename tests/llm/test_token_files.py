@@ -6,11 +6,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from ovalrank.llm import spans
 from ovalrank.llm.separator_scan import count_document_tokens, read_flat_files
-from ovalrank.llm.token_orc import find_documents, read_token_files, write_token_files
+from ovalrank.llm.token_orc import _marks, _pieces, find_documents, read_token_files, write_token_files
 from tests.llm.odd_rows import documents, made_up_texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -30,6 +32,25 @@ def test_orc_files_hold_the_library_ids_in_order(spark, tmp_path):
     assert len(got) == len(texts)
 
 
+def test_words_are_pieces_without_their_marks():
+    with open(PATH, encoding="utf-8") as file:
+        content = file.read()
+    library, rng, marks = Tokenizer.from_str(content), np.random.default_rng(3), _marks(content)
+
+    def pieces(texts):
+        data, offsets = spans.text_bytes(pa.array(texts))
+        starts = _pieces(data, offsets, marks)
+        return [data[a:b].tobytes().decode() for a, b in zip(starts, [*starts[1:], len(data)])]
+
+    assert pieces(["one two. One two\nfour, é: two"]) == ["one", " two", ".", " One", " two", "\n", "four", ",", " é", ":", " two"]
+    # Made-up texts of characters at which tokenizers split.
+    signs = ["a", "B", "é", "×", "÷", "7", " ", "  ", "\n", "\n\n", ".", ",", "'s", "!", "\u00a0", "\u2003", "<|endoftext|>", "漢", "\r\n", "\x85", "े"]
+    for _ in range(1000):
+        texts = ["".join(rng.choice(signs, rng.integers(1, 9))) for _ in range(3)]
+        ids = [[i for t in x for i in library.encode(t, add_special_tokens=False).ids] for x in (pieces(texts), texts)]
+        assert ids[0] == ids[1], texts
+
+
 def test_wanted_documents_are_found_by_the_orc_reader(spark, tmp_path):
     with open(PATH, encoding="utf-8") as file:
         content = file.read()
