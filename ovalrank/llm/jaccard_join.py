@@ -205,25 +205,36 @@ def _deal_out(width: int, parts: int):
 
 
 def _count_repeated(table: pa.Table) -> pa.Table:
-    """How many n-grams of each set also occur in another set, among those of one part."""
-    keys, grams, counted = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint32)], []
-    for row_keys, row_grams, owners in zip(table["keys"].to_pylist(), table["grams"].to_pylist(), table["owners"].to_pylist()):
-        row_keys, row_grams = np.array(row_keys, dtype=np.int64), np.frombuffer(row_grams, dtype=np.uint32)
-        if owners:
-            keys.append(row_keys[np.frombuffer(owners, dtype="<u2")])
-            grams.append(row_grams)
+    """How many n-grams of each set also occur in another set, among those of one part.
+
+    An n-gram and its owner share one number, so the part is sorted in place and held once.
+    """
+    lists = table["keys"].combine_chunks()
+    distinct, owners = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    at = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+    entries, n, counted = np.empty(sum(len(x.as_buffer()) for x in table["owners"]) // 2, dtype=np.uint64), 0, []
+    for a, b, grams, whose in zip(at[:-1], at[1:], table["grams"], table["owners"]):
+        grams, whose = np.frombuffer(grams.as_buffer(), dtype=np.uint32), np.frombuffer(whose.as_buffer(), dtype="<u2")
+        if len(whose):
+            part = entries[n:n + len(grams)]
+            part[:] = grams
+            part <<= np.uint64(32)
+            part |= owners[a:b][whose].astype(np.uint64)
+            n += len(grams)
         else:
-            counted.append(pa.table({"set_key": row_keys, "repeated": row_grams.astype(np.int64)}))
-    keys, grams = np.concatenate(keys), np.concatenate(grams)
-    order = np.argsort(grams)
-    keys, grams = keys[order], grams[order]
-    if not len(keys):
-        return pa.concat_tables(counted)
-    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
-    least = np.minimum.reduceat(keys, first)
-    repeated = (least < 0) | (least != np.maximum.reduceat(keys, first))
-    found, counts = np.unique(keys[np.repeat(repeated, np.diff(np.append(first, len(keys))))], return_counts=True)
-    return pa.concat_tables([*counted, pa.table({"set_key": found, "repeated": counts})])
+            counted.append(pa.table({"set_key": distinct[owners[a:b]], "repeated": grams.astype(np.int64)}))
+    entries.sort()
+    gram = entries.view("<u4")[1::2]
+    alike = gram[1:] == gram[:-1]
+    entries = entries[(np.append(alike, False) | np.append(False, alike))[:n]]  # most n-grams occur once
+    owner, gram = entries.view("<u4")[::2], entries.view("<u4")[1::2]
+    first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])[:len(gram)])
+    sizes = np.diff(np.append(first, len(gram)))
+    # Owners ascend within an n-gram. A negative key, the least, stands for several sets.
+    repeated = (distinct[owner[first]] < 0) | (owner[first] != owner[first + sizes - 1])
+    counts = np.bincount(owner[np.repeat(repeated, sizes)], minlength=len(distinct))
+    found = np.flatnonzero(counts)
+    return pa.concat_tables([*counted, pa.table({"set_key": distinct[found], "repeated": counts[found]})])
 
 
 def _candidates(texts: DataFrame, firsts: DataFrame, width: int, percent: int) -> DataFrame:

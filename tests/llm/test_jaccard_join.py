@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ovalrank.llm import jaccard_join
@@ -59,3 +61,26 @@ def test_tree_clusters_equal_all_pairs():
                 if 100 * both >= 75 * (len(x) + len(sets[j]) - both):
                     root[i] = root[j] = min(root[i], root[j])
     assert got.tolist() == root
+
+
+def test_repeats_are_counted_in_little_memory():
+    def part(keys, grams, owners):
+        return {"keys": keys, "grams": np.array(grams, "<u4").tobytes(), "owners": np.array(owners, "<u2").tobytes()}
+
+    def counts(rows):
+        table = pa.Table.from_pylist(rows, pa.schema({"keys": pa.list_(pa.int64()), "grams": pa.binary(), "owners": pa.binary()}))
+        found = jaccard_join._count_repeated(table).to_pylist()
+        return {k: sum(r["repeated"] for r in found if r["set_key"] == k) for k in {r["set_key"] for r in found} if k >= 0}
+
+    # Key -1 stands for several sets; a row without owners holds counts.
+    rows = [part([5, 9], [1, 2, 3], [0, 1, 1]), part([-1, 7], [3, 1, 4], [0, 1, 1]), part([5, 7], [2, 0], [])]
+    assert counts(rows) == {5: 3, 9: 1, 7: 1}
+    assert counts([part([5], [1], [0])]) == {}
+    size = 1_000_000
+    large = [part([i], np.arange(size) + i * (size - 10), np.zeros(size)) for i in range(3)]
+    tracemalloc.start()
+    try:
+        assert counts(large) == {0: 10, 1: 20, 2: 10}
+        assert tracemalloc.get_traced_memory()[1] < 25 * 3 * size
+    finally:
+        tracemalloc.stop()
