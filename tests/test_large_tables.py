@@ -18,3 +18,16 @@ def _plan(df) -> str:
 def test_feed_rows_are_dealt_out_before_equal_ones_are_counted(spark, data_root):
     feed = spark.read.parquet(str(data_root / "odd" / "league_feed.parquet"))
     assert "REPARTITION_BY_COL" in validate_league_feed(feed)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_match_elements_are_parsed_once_for_all_their_fields(spark, data_root):
+    pages = spark.read.parquet(str(data_root / "odd" / "match_pages.parquet"))
+    plan = _plan(flatten_match_pages(pages))
+    # Pages and elements, and the filters that are pushed below them.
+    assert 0 < plan.count("from_json(") <= 6
+
+
+def test_snapshots_are_sorted_by_a_number_first(spark, data_root):
+    feed = spark.read.parquet(str(data_root / "odd" / "league_feed.parquet"))
+    # Spark marks a long column with an L.
+    assert re.search(r"SortAggregate\(key=\[\w+#\d+L", _plan(latest_snapshots(feed)))
