@@ -31,3 +31,23 @@ def test_snapshots_are_sorted_by_a_number_first(spark, data_root):
     feed = spark.read.parquet(str(data_root / "odd" / "league_feed.parquet"))
     # Spark marks a long column with an L.
     assert re.search(r"SortAggregate\(key=\[\w+#\d+L", _plan(latest_snapshots(feed)))
+
+
+def test_a_team_step_adds_each_pair_of_terms_once(monkeypatch):
+    """Few passes over the sums of a design, however many terms it has, and the gradient's root is the step."""
+    from types import SimpleNamespace
+
+    designs = np.array([[[0, 1, 1], [1, 0, -1]], [[1, 0, 1], [0, 1, -1]]], np.int32)
+    sums = np.array([[[1.0, 2.0], [3.0, 4.0], [5.0, 6.0], [-1.0, -0.5], [7.0, 8.0]]])
+    row = SimpleNamespace(width=2, designs=designs.tobytes(), sums=sums.tobytes(), scalars=np.zeros((1, 3)).tobytes())
+    state = {"p": 2, "n_o": 2, "n": 6, "competition": "c", "use_game": True, "joint": True, "beta": np.zeros((1, 2)),
+             "sd": np.ones((1, 3)), "uo": np.zeros((1, 2)), "ud": np.zeros((1, 2))}
+    gradient, hessian = np.zeros(6), np.diag([0.0, 0.0, 1.0, 1.0, 1.0, 1.0])
+    for u, design in enumerate(designs):
+        x = np.array([[1.0, fx == 1, o == 0, o == 1, d == 0, d == 1] for o, d, fx in design], float)
+        weights = np.array([[sums[0, 2, u], sums[0, 3, u]], [sums[0, 3, u], sums[0, 4, u]]])
+        gradient, hessian = gradient + x.T @ sums[0, :2, u], hessian + x.T @ weights @ x
+    calls, count = [], np.bincount
+    monkeypatch.setattr(engine.np, "bincount", lambda *args: calls.append(1) or count(*args))
+    step = engine.team_steps(state, slice(0, 1), [row])[0][2]
+    assert np.allclose(step, np.linalg.solve(hessian, gradient)) and len(calls) <= 3
