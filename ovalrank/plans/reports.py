@@ -166,10 +166,11 @@ def rate_international_cohorts(spark: SparkSession, base: str) -> DataFrame:
     intl_comps = comps.where(F.col("kind") == "international").select("competition")
     rated = m["ratings"].join(intl_comps, "competition", "left_semi")
     history = inputs.team_history(spark, base)
-    results = res_ops.international_as_results(inputs.international_results(spark, base))
+    # Results and both forecasts read the matches, so their pages are parsed once.
+    matches = stage(spark, inputs.international_matches(spark, base), "international_matches")
+    results = res_ops.international_as_results(res_ops.standardize_international_results(matches, history, comps))
     sched = ratings.schedule_strength(results, rated, m["factors"], comps)
-    ranking = ratings.current_ranking(sched, ratings.latest_names(history))
-    matches = inputs.international_matches(spark, base)
+    ranking = stage(spark, ratings.current_ranking(sched, ratings.latest_names(history)), "international_ranking")
     f90 = fixtures.predict_international(
         fixtures.upcoming_international_fixtures(matches, history, comps, AS_OF, 90),
         rated, m["constants"])
