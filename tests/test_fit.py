@@ -278,3 +278,12 @@ def test_fixed_effects_fit_works_over_pairs_of_teams(spark, monkeypatch):
         found.append({(r.factor, r.level): r.estimate for r in table.collect()})
     assert seen[0] == seen[1] <= 40
     assert found[0] == pytest.approx(found[1], abs=1e-8) and len(found[0]) == 10
+
+
+def test_first_stage_ends_close_to_the_maximum(spark, fitted):
+    """Few costly steps are left, since the sds have followed the spread of the effects before."""
+    rows, fit = fitted
+    assert fit.stats["c"]["converged"]
+    assert fit.stats["c"]["iterations"] <= 4
+    found = fit.runner.run({"c": [fit.params["c"]]}, joint=True, spread=True)["c", 0]
+    assert np.allclose(found.spread, 1.0, atol=0.1)
