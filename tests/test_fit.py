@@ -218,6 +218,7 @@ def test_zero_inflated_fit_reaches_the_dense_maximum(spark):
     comps = spark.createDataFrame([("c", "defense_home"), ("z", "defense_home")], "competition string, baseline_field string")
     fit = fit_poisson_mixed(spark, frame, comps, family="zinb")
     assert fit.stats["z"]["converged"] and fit.stats["c"]["converged"]
+    assert max(s["iterations"] for s in fit.stats.values()) <= 4
     assert fit.params["c"].extra["family"] == pytest.approx((0, 0), abs=2e-3)
     found = fit.params["z"]
     psi = np.array([*found.beta, *np.abs(found.sd), *found.extra["family"]])
